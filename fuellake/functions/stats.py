@@ -64,7 +64,10 @@ def round_ratio(num: str | Column, den: str | Column, places: int) -> Column:
     n = col_of(num)
     d = col_of(den)
     scale = 10**places
-    q = (F.abs(n) * F.lit(2 * scale) + F.abs(d)) // (F.abs(d) * F.lit(2))
+    a = F.abs(n) * F.lit(2 * scale) + F.abs(d)
+    b = F.abs(d) * F.lit(2)
+    # a - a % b is an exact multiple of b, so this division has no rounding.
+    q = (a - a % b) / b
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     return F.when(d != 0, signed.cast("double") / F.lit(float(scale)))
 

@@ -20,6 +20,8 @@ from fuellake.operators.keys import lookup_join
 MARKET = ["month", "state", "product"]
 # Type of summed volumes: 30 digits hold any national total in litres.
 VOLUME_SUM = "decimal(30,3)"
+# Type of summed volumes rounded to whole litres.
+ROUNDED_VOLUME = "decimal(31,0)"
 LOW_BAND = "BAIXA_CONCENTRACAO"
 MODERATE_BAND = "CONCENTRACAO_MODERADA"
 HIGH_BAND = "ALTA_CONCENTRACAO"
@@ -212,7 +214,7 @@ def top_companies(seller_rows: DataFrame, group: Sequence[str], k: int) -> DataF
         F.col("rank").cast("int").alias("rank"),
         "company",
         "company_group",
-        F.round("volume", 0).alias("volume_l"),
+        F.round("volume", 0).cast(ROUNDED_VOLUME).alias("volume_l"),
         round_ratio(F.col("volume") * F.lit(100), F.col("_total"), 3).alias("share"),
     )
 
@@ -236,7 +238,7 @@ def group_share(seller_rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         *annual,
         "company",
         "company_group",
-        F.round("volume", 0).alias("volume_l"),
+        F.round("volume", 0).cast(ROUNDED_VOLUME).alias("volume_l"),
         round_ratio(F.col("volume") * F.lit(100), F.col("_total"), 3).alias("share"),
     )
 
@@ -254,7 +256,7 @@ def concentration_year(
     c = concentration(ranked, annual, "company", "volume", moderate, high, top_n)
     return c.select(
         *annual,
-        F.round("_total", 0).alias("volume_l"),
+        F.round("_total", 0).cast(ROUNDED_VOLUME).alias("volume_l"),
         F.col("entities").alias("companies"),
         round_ratio(F.col("_sum_sq") * F.lit(10000), F.col("_total") * F.col("_total"), 0).alias(
             "hhi"

@@ -16,7 +16,23 @@ from pyspark.sql import functions as F
 
 from fuellake.config import Settings
 from fuellake.operators import conform, dimensions, market, marts, prices, references
-from fuellake.sources.tables import Batch, RawTables, batch_rows, choose_batch
+from fuellake.operators import profile, quality, reports
+from fuellake.operators.audit import locality_match_audit
+from fuellake.sources.tables import Batch, RawTables, batch_rows, choose_batch, with_row_identity
+
+# Tables profiled by default: the raw sources, the mappings and the expected inputs.
+PROFILED_RAW_TABLES = (
+    "fuel_prices",
+    "seller_volumes",
+    "locality_sales",
+    "outlet_registry",
+    "product_map",
+    "company_groups",
+    "attribute_dictionary",
+    "expected_inputs",
+)
+# Raw tables whose rows need a stable identity to pick one row among repeats.
+IDENTIFIED = ("fuel_prices", "locality_sales")
 
 
 class FuelModel:
@@ -38,7 +54,10 @@ class FuelModel:
         return chosen
 
     def batch_of(self, name: str) -> DataFrame:
-        return batch_rows(self.raw.table(name), self.batches[name])
+        df = self.raw.table(name)
+        if name in IDENTIFIED:
+            df = with_row_identity(df)
+        return batch_rows(df, self.batches[name])
 
     @property
     def run_at(self) -> datetime:
@@ -111,8 +130,6 @@ class FuelModel:
         codes = self.locality_lookup.select(
             F.col("name_clean").alias("clean_name"), "state", (F.col("codes") > 1).alias("ambiguous")
         )
-        from fuellake.operators.audit import locality_match_audit
-
         return locality_match_audit(self.silver_prices, codes)
 
     # -- dimensions --------------------------------------------------------
@@ -233,3 +250,106 @@ class FuelModel:
             "mart_locality_year": self.mart_locality_year,
         }
         return marts.stage_counts(stages, self.batch_id, self.run_at)
+
+    # -- reports -----------------------------------------------------------
+    def top_sellers_month(self) -> DataFrame:
+        return market.top_sellers_month(self.seller_volume, self.settings.top_k)
+
+    def top_sellers_year(self) -> DataFrame:
+        return market.top_sellers_year(self.seller_volume, self.settings.top_k)
+
+    def group_share(self) -> DataFrame:
+        groups = self.settings.company_groups
+        if groups is None:
+            groups = [r["company_group"] for r in self.ref_company_group.select("company_group").distinct().collect()]
+        return market.group_share(self.seller_volume, groups)
+
+    def concentration_year(self) -> DataFrame:
+        s = self.settings
+        return market.concentration_year(self.seller_volume, s.hhi_moderate, s.hhi_high, s.top_n_leaders)
+
+    def price_summary_year(self) -> DataFrame:
+        return reports.price_summary_year(self.mart_state_month)
+
+    def indicator_extremes(self, year: int, product: str) -> DataFrame:
+        return reports.indicator_extremes(self.mart_state_month, year, product)
+
+    def price_top_bottom(self, year: int, product: str) -> DataFrame:
+        return reports.price_top_bottom(self.mart_state_month, year, product, self.settings.top_n_leaders)
+
+    def market_series(self) -> DataFrame:
+        return reports.market_series(self.mart_state_month)
+
+    def price_correlations(self) -> DataFrame:
+        return reports.price_correlations(self.mart_state_month)
+
+    def reconciliation_report(self) -> DataFrame:
+        return reports.reconciliation_report(self.volume_reconciliation)
+
+    def coverage_rollup(self) -> DataFrame:
+        return reports.coverage_rollup(self.survey_coverage)
+
+    def comparable_localities(self) -> DataFrame:
+        return reports.comparable_localities(self.mart_locality_year, self.dim_locality)
+
+    def top_brands(self) -> DataFrame:
+        return reports.top_brands(self.brand_network, self.settings.top_k)
+
+    # -- quality -----------------------------------------------------------
+    def price_rules(self) -> DataFrame:
+        return quality.price_rules(self.silver_prices, self.price_outliers, self.run_at)
+
+    def seller_volume_rules(self) -> DataFrame:
+        return quality.seller_volume_rules(
+            self.batch_of("seller_volumes"), self.silver_seller_volumes, self.run_at
+        )
+
+    def locality_sales_rules(self) -> DataFrame:
+        return quality.locality_sales_rules(self.silver_locality_sales, self.run_at)
+
+    def market_rules(self) -> DataFrame:
+        return quality.market_rules(
+            self.market_share,
+            self.mart_locality_year,
+            self.volume_reconciliation,
+            self.run_at,
+            self.settings.share_sum_tolerance,
+        )
+
+    def orphan_locality_rule(self) -> DataFrame:
+        return quality.orphan_locality_rule(self.silver_prices, self.dim_locality, self.run_at)
+
+    def rule_results(self) -> DataFrame:
+        return (
+            self.price_rules()
+            .unionByName(self.seller_volume_rules())
+            .unionByName(self.locality_sales_rules())
+            .unionByName(self.market_rules())
+            .unionByName(self.orphan_locality_rule())
+        )
+
+    def quality_summary(self) -> DataFrame:
+        return quality.quality_summary(self.rule_results())
+
+    def raw_profile_tables(self) -> dict[str, DataFrame]:
+        return {
+            name: getattr(self.raw, name)
+            for name in PROFILED_RAW_TABLES
+            if getattr(self.raw, name) is not None
+        }
+
+    def column_profile(self, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+        return profile.column_profile(self.spark, tables or self.raw_profile_tables())
+
+    def top_categories(self, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+        return profile.top_categories(
+            self.spark, tables or self.raw_profile_tables(), self.settings.top_values
+        )
+
+    def attribute_catalog(self, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+        tables = tables or self.raw_profile_tables()
+        return profile.attribute_catalog(
+            self.column_profile(tables),
+            self.top_categories(tables),
+            self.raw.table("attribute_dictionary"),
+        )

@@ -192,3 +192,115 @@ def brand_network(spark: SparkSession, folder: str) -> DataFrame:
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the rebuild's stages."""
     return model(spark, folder).stage_counts()
+
+
+# -- reports --------------------------------------------------------------------
+def top_sellers_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten companies per market and month."""
+    return model(spark, folder).top_sellers_month()
+
+
+def top_sellers_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten companies per state, product and year."""
+    return model(spark, folder).top_sellers_year()
+
+
+def group_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual volume and share of the classified company groups."""
+    return model(spark, folder).group_share()
+
+
+def concentration_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual concentration from annual company volumes."""
+    return model(spark, folder).concentration_year()
+
+
+def price_summary_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual price summary per state and main product."""
+    return model(spark, folder).price_summary_year()
+
+
+def indicator_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest and lowest states by price indicators for the report year and product."""
+    return model(spark, folder).indicator_extremes(REPORT_YEAR, REPORT_PRODUCT)
+
+
+def price_top_bottom(spark: SparkSession, folder: str) -> DataFrame:
+    """Three dearest and three cheapest states for the report year and product."""
+    return model(spark, folder).price_top_bottom(REPORT_YEAR, REPORT_PRODUCT)
+
+
+def market_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly market series per product and state."""
+    return model(spark, folder).market_series()
+
+
+def price_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlations of median price with volume and concentration."""
+    return model(spark, folder).price_correlations()
+
+
+def reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded reconciliation, largest differences first."""
+    return model(spark, folder).reconciliation_report()
+
+
+def coverage_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """National survey coverage per year and main product."""
+    return model(spark, folder).coverage_rollup()
+
+
+def comparable_localities(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishable localities, dearest first."""
+    return model(spark, folder).comparable_localities()
+
+
+def top_brands(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten brands per registry snapshot and state."""
+    return model(spark, folder).top_brands()
+
+
+# -- quality --------------------------------------------------------------------
+def price_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The six price quality rules."""
+    return model(spark, folder).price_rules()
+
+
+def seller_volume_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven seller-volume quality rules."""
+    return model(spark, folder).seller_volume_rules()
+
+
+def locality_sales_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The four locality-sales quality rules."""
+    return model(spark, folder).locality_sales_rules()
+
+
+def market_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Share, locality-mart and reconciliation rules."""
+    return model(spark, folder).market_rules()
+
+
+def orphan_locality_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Price rows whose locality code is missing from the locality dimension."""
+    return model(spark, folder).orphan_locality_rule()
+
+
+def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """All rule results summarised by status."""
+    return model(spark, folder).quality_summary()
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every column of the raw tables."""
+    return model(spark, folder).column_profile()
+
+
+def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Five most frequent values of each text or boolean column."""
+    return model(spark, folder).top_categories()
+
+
+def attribute_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Column profiles joined to the data dictionary with defaults."""
+    return model(spark, folder).attribute_catalog()

@@ -70,10 +70,7 @@ class RawTables:
         for name in ALL_TABLES:
             path = os.path.join(folder, f"{name}.parquet")
             if os.path.exists(path) or "://" in folder:
-                df = read_table(spark, folder, name)
-                if name in ("fuel_prices", "locality_sales"):
-                    df = with_row_identity(df)
-                tables[name] = df
+                tables[name] = read_table(spark, folder, name)
         return cls(**tables)
 
     def table(self, name: str) -> DataFrame:
