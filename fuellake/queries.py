@@ -11,11 +11,14 @@ of each source and the years 2022-2024.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fuellake.config import Settings
 from fuellake.plans.model import FuelModel
 from fuellake.plans.store import TableStore, default_lake_root
+from fuellake.sources import bronze, landing
 from fuellake.sources.tables import RawTables
+from fuellake.streaming import prices as price_streams
 
 # Year and product of the one-year state comparisons (highest and lowest
 # states, dearest and cheapest states): the last analysed year and hydrous
@@ -304,3 +307,96 @@ def top_categories(spark: SparkSession, folder: str) -> DataFrame:
 def attribute_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Column profiles joined to the data dictionary with defaults."""
     return model(spark, folder).attribute_catalog()
+
+
+# -- landed files and loading ---------------------------------------------------
+def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence, size, SHA-256 and status of every expected input."""
+    raw = RawTables.from_folder(spark, folder)
+    return landing.landing_manifest(raw.table("expected_inputs"), raw.table("landing_files"))
+
+
+def archive_members(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV members of each landed ZIP input, with size, hash and status."""
+    raw = RawTables.from_folder(spark, folder)
+    return landing.archive_members(raw.table("expected_inputs"), raw.table("landing_files"))
+
+
+def raw_csv_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Encoding, delimiter, header and row count of every landed CSV file and member."""
+    raw = RawTables.from_folder(spark, folder)
+    return landing.raw_csv_profile(raw.table("expected_inputs"), raw.table("landing_files"))
+
+
+def raw_json_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape of every landed JSON document."""
+    return landing.raw_json_profile(RawTables.from_folder(spark, folder).table("landing_files"))
+
+
+def header_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised, unique column names of every landed CSV header."""
+    return landing.header_normalize(raw_csv_profile(spark, folder))
+
+
+def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the verified landed inputs as one batch and return the ledger rows.
+
+    The batch id is derived from the hashes of the loaded files and the load
+    time is the latest modification time among them, so loading the same
+    files twice gives the same batch, written once.
+    """
+    raw = RawTables.from_folder(spark, folder)
+    expected, files = raw.table("expected_inputs"), raw.table("landing_files")
+    manifest = landing.landing_manifest(expected, files)
+    verified = manifest.where(F.col("status") == landing.VERIFIED)
+    stamp = verified.join(files, verified["relative_path"] == files["path"]).agg(
+        F.sha2(F.array_join(F.sort_array(F.collect_list("sha256")), ","), 256).alias("digest"),
+        F.max("modification_time").alias("loaded_at"),
+        F.sort_array(F.collect_list("input_name")).alias("inputs"),
+    ).first()
+    batch_id = f"landing_{stamp['digest'][:16]}"
+    return bronze.bronze_ingest(
+        spark,
+        expected,
+        files,
+        TableStore(spark, f"{default_lake_root(spark, folder)}/bronze"),
+        batch_id,
+        stamp["loaded_at"],
+        stamp["inputs"],
+    )
+
+
+def batch_select(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest batch of each raw source table, with its load time and size."""
+    raw = RawTables.from_folder(spark, folder)
+    names = ("fuel_prices", "seller_volumes", "locality_sales", "outlet_registry")
+    return bronze.batch_select({n: raw.table(n) for n in names})
+
+
+# -- streams ----------------------------------------------------------------------
+def _stream_folder(spark: SparkSession, folder: str, name: str) -> str:
+    return f"{default_lake_root(spark, folder)}/streams/{name}"
+
+
+def price_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the price table as a file stream, exactly once, and return what was written."""
+    source = f"{folder.rstrip('/')}/fuel_prices.parquet"
+    schema = spark.read.parquet(source).schema
+    base = _stream_folder(spark, folder, "price_file_stream")
+    query = price_streams.start_price_file_stream(
+        price_streams.read_price_stream(spark, source, schema), f"{base}/output", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return price_streams.read_ingested(spark, f"{base}/output")
+
+
+def state_price_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running price counts per state, month and label kept in checkpointed stream state."""
+    source = f"{folder.rstrip('/')}/fuel_prices.parquet"
+    schema = spark.read.parquet(source).schema
+    base = _stream_folder(spark, folder, "state_price_stream")
+    query = price_streams.start_state_price_stream(
+        price_streams.read_price_stream(spark, source, schema), f"{base}/output", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/output")
