@@ -18,7 +18,15 @@ from fuellake.config import Settings
 from fuellake.operators import conform, dimensions, market, marts, prices, references
 from fuellake.operators import profile, quality, reports
 from fuellake.operators.audit import locality_match_audit
-from fuellake.sources.tables import Batch, RawTables, batch_rows, choose_batch, with_row_identity
+from fuellake.plans.store import TableStore
+from fuellake.sources.tables import (
+    Batch,
+    RawTables,
+    batch_rows,
+    choose_batch,
+    resolve_columns,
+    with_row_identity,
+)
 
 # Tables profiled by default: the raw sources, the mappings and the expected inputs.
 PROFILED_RAW_TABLES = (
@@ -57,7 +65,7 @@ class FuelModel:
         df = self.raw.table(name)
         if name in IDENTIFIED:
             df = with_row_identity(df)
-        return batch_rows(df, self.batches[name])
+        return resolve_columns(batch_rows(df, self.batches[name]), name)
 
     @property
     def run_at(self) -> datetime:
@@ -77,6 +85,16 @@ class FuelModel:
     def _max_rows(self) -> int:
         return self.settings.broadcast_max_rows
 
+    def use_published(self, store: TableStore, names: list[str]) -> "FuelModel":
+        """Read the named stages from written tables instead of recomputing them.
+
+        Later stages then start from the files, which both shortens their
+        plans and cuts the lineage a lost executor would have to recompute.
+        """
+        for name in names:
+            self.__dict__[name] = store.read(name)
+        return self
+
     # -- references --------------------------------------------------------
     @cached_property
     def ref_product_map(self) -> DataFrame:

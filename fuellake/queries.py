@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuellake.config import Settings
+from fuellake.plans import pipelines
 from fuellake.plans.model import FuelModel
 from fuellake.plans.store import TableStore, default_lake_root
 from fuellake.sources import bronze, landing
@@ -347,25 +348,30 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = RawTables.from_folder(spark, folder)
     expected, files = raw.table("expected_inputs"), raw.table("landing_files")
-    manifest = landing.landing_manifest(expected, files)
-    verified = manifest.where(F.col("status") == landing.VERIFIED)
-    stamp = verified.join(files, verified["relative_path"] == files["path"]).agg(
-        F.sha2(F.array_join(F.sort_array(F.collect_list("sha256")), ","), 256).alias("digest"),
-        F.max("modification_time").alias("loaded_at"),
-        F.sort_array(F.collect_list("input_name")).alias("inputs"),
-    ).first()
-    batch_id = f"landing_{stamp['digest'][:16]}"
+    batch_id, loaded_at, inputs = _landing_stamp(expected, files)
     return bronze.bronze_ingest(
         spark,
         expected,
         files,
         TableStore(spark, f"{default_lake_root(spark, folder)}/bronze"),
         batch_id,
-        stamp["loaded_at"],
-        stamp["inputs"],
+        loaded_at,
+        inputs,
     )
 
 
+def _landing_stamp(expected: DataFrame, files: DataFrame):
+    """Batch id, load time and input names of a load of the verified landed files."""
+    manifest = landing.landing_manifest(expected, files)
+    verified = manifest.where(F.col("status") == landing.VERIFIED)
+    stamp = verified.join(files, verified["relative_path"] == files["path"]).agg(
+        F.sha2(F.array_join(F.sort_array(F.collect_list("sha256")), ","), 256).alias("digest"),
+        F.max("modification_time").alias("loaded_at"),
+        F.sort_array(F.collect_list("input_name")).alias("inputs"),
+    ).first()
+    return f"landing_{stamp['digest'][:16]}", stamp["loaded_at"], list(stamp["inputs"])
+
+
 def batch_select(spark: SparkSession, folder: str) -> DataFrame:
     """The latest batch of each raw source table, with its load time and size."""
     raw = RawTables.from_folder(spark, folder)
@@ -400,3 +406,37 @@ def state_price_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.parquet(f"{base}/output")
+
+
+# -- end-to-end jobs ------------------------------------------------------------
+def _pipeline_store(spark: SparkSession, folder: str, name: str) -> TableStore:
+    return TableStore(spark, f"{default_lake_root(spark, folder)}/{name}")
+
+
+def silver_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the typed tables, references and match audit of the latest batch; rows per table."""
+    return pipelines.silver_build(model(spark, folder), _pipeline_store(spark, folder, "model"))
+
+
+def gold_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every dimension, fact and mart from the typed tables; rows per table."""
+    return pipelines.gold_rebuild(model(spark, folder), _pipeline_store(spark, folder, "model"))
+
+
+def quality_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run and write every quality rule, profile and the catalog; returns the summary."""
+    return pipelines.quality_run(model(spark, folder), _pipeline_store(spark, folder, "model"))
+
+
+def lake_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Verify, load, rebuild and check a batch of the landed files; returns the quality summary."""
+    raw = RawTables.from_folder(spark, folder)
+    batch_id, loaded_at, _ = _landing_stamp(raw.table("expected_inputs"), raw.table("landing_files"))
+    return pipelines.lake_refresh(
+        spark, raw, _pipeline_store(spark, folder, "refresh"), batch_id, loaded_at
+    )
+
+
+def audit_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit listings of the latest rebuild: batches, stage counts, failed rules, catalog gaps."""
+    return pipelines.audit_reports(model(spark, folder))

@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,10 @@ RAW_TABLE_OF_SOURCE = {
     "cadastro": "outlet_registry",
 }
 LEDGER = "load_ledger"
+
+# The CSV reader below runs on executors; ship this module with it by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROWS_PER_BATCH = 10_000
 
 LINE_SCHEMA = T.StructType(
@@ -99,8 +105,11 @@ def parsed_rows(
         .select("input_name", "path", "member_path", "encoding", "delimiter", "has_bom", "content")
     )
     lines = sources.mapInPandas(_read_lines, LINE_SCHEMA)
-    keyed = lines.join(headers, ["path", "member_path"], "left")
-    return keyed, headers.join(profile.select("path", "member_path").distinct(), ["path", "member_path"])
+    member_key = F.coalesce(F.col("member_path"), F.lit(""))
+    keyed = lines.withColumn("_member", member_key).join(
+        headers.withColumn("_member", member_key).drop("member_path"), ["path", "_member"], "left"
+    ).drop("_member")
+    return keyed, headers.join(chosen, "path")
 
 
 def bronze_ingest(
@@ -129,10 +138,12 @@ def bronze_ingest(
     if bad:
         listed = ", ".join(f"{r['input_name']} ({r['status']})" for r in bad)
         raise ValueError(f"load refused, inputs not verified: {listed}")
-    rows, _ = parsed_rows(expected, files, chosen, max_rows)
+    rows, headers = parsed_rows(expected, files, chosen, max_rows)
     rows = rows.withColumn("table_name", raw_table_name(F.col("input_name")))
     columns_of = {}
-    for r in rows.select("table_name", "names").distinct().collect():
+    # Column names come from the header metadata (one row per file), never from the data.
+    header_rows = headers.select(raw_table_name(F.col("input_name")).alias("table_name"), "names")
+    for r in header_rows.orderBy("table_name").collect():
         cols = columns_of.setdefault(r["table_name"], [])
         for n in r["names"] or []:
             if n not in cols:

@@ -21,6 +21,30 @@ CONFIG_TABLES = ("product_map", "company_groups", "attribute_dictionary")
 FILE_TABLES = ("landing_files", "expected_inputs")
 ALL_TABLES = SOURCE_TABLES + CONFIG_TABLES + FILE_TABLES
 
+# Columns each raw source must deliver, and columns it may lack (read as null).
+LINEAGE = ("source_file", "batch_id", "loaded_at")
+SOURCE_COLUMNS = {
+    "fuel_prices": (
+        ("estado_sigla", "municipio", "revenda", "cnpj_da_revenda", "produto",
+         "data_da_coleta", "valor_de_venda", "unidade_de_medida"),
+        ("bandeira", "nome_da_rua", "numero_rua", "complemento", "bairro", "cep",
+         "valor_de_compra"),
+    ),
+    "seller_volumes": (
+        ("periodo", "uf_destino", "produto", "vendedor", "qtd_produto_liquido"),
+        (),
+    ),
+    "locality_sales": (
+        ("ano", "uf", "codigo_ibge", "municipio", "vendas"),
+        ("grande_regiao", "produto"),
+    ),
+    "outlet_registry": (
+        (),
+        ("codigoisimp", "autorizacao", "razaosocial", "cnpj", "endereco", "bairro", "cep",
+         "uf", "municipio", "bandeira", "datapublicacao", "datavinculacao"),
+    ),
+}
+
 ROW_FILE = "_row_file"
 ROW_INDEX = "_row_index"
 
@@ -30,6 +54,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def resolve_columns(df: DataFrame, table_name: str) -> DataFrame:
+    """Check a raw source's columns: a missing required one raises, a missing optional one is null text."""
+    required, optional = SOURCE_COLUMNS[table_name]
+    present = set(df.columns)
+    lacking = [c for c in (*required, *LINEAGE) if c not in present]
+    if lacking:
+        raise ValueError(f"{table_name} lacks required columns: {', '.join(lacking)}")
+    missing = [c for c in optional if c not in present]
+    return df.select("*", *[F.lit(None).cast("string").alias(c) for c in missing]) if missing else df
+
+
 def with_row_identity(df: DataFrame) -> DataFrame:
     """Add the scan's file path and row index as a stable row identity.
 
