@@ -83,10 +83,18 @@ def silver_prices(
         (typed["_name_clean"] == lookup["_l_name"]) & (typed["state"] == lookup["_l_state"]),
         "left",
     )
+    # Ties beyond (source file, price) fall to the remaining values, then to
+    # the row identity, so the survivor does not depend on file layout.
     flagged = flag_repeated_and_survivor(
         matched,
         ["tax_id", "label", "observed_on"],
-        [F.col("source_file"), *nulls_last(F.col("price"))],
+        [
+            F.col("source_file"),
+            *nulls_last(F.col("price")),
+            F.col("state"),
+            *nulls_last(F.col("municipio")),
+            *nulls_last(F.col("bandeira")),
+        ],
     )
     return flagged.select(
         "state",

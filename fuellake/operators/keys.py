@@ -10,33 +10,55 @@ split a skewed partition of the join back.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fuellake.sources.tables import ROW_FILE, ROW_INDEX
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join on keys where null matches null; the right key columns are dropped."""
-    renamed = right.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys],
-        *[c for c in right.columns if c not in keys],
-    )
-    cond = reduce(
-        lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
-    )
-    return left.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
+def _filler(data_type: T.DataType) -> Column:
+    """Any non-null value of the type; it stands for null next to a null flag."""
+    if isinstance(data_type, T.StringType):
+        return F.lit("")
+    if isinstance(data_type, T.DateType):
+        return F.lit(date(1970, 1, 1))
+    if isinstance(data_type, T.TimestampType):
+        return F.lit(datetime(1970, 1, 1))
+    if isinstance(data_type, T.BooleanType):
+        return F.lit(False)
+    return F.lit(0).cast(data_type)
+
+
+def _with_join_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add null-free copies of the keys so that null matches null in a plain equi-join.
+
+    A nullable key becomes two columns, its null flag and its value with null
+    replaced; a plain equi-join on them keeps the hash partitioning of an
+    aggregate on the same columns, so the join back needs no extra shuffle
+    of the aggregated side.
+    """
+    cols, names = [], []
+    for i, k in enumerate(keys):
+        field = df.schema[k]
+        if field.nullable:
+            cols.append(F.col(k).isNull().alias(f"_kn{i}"))
+            cols.append(F.coalesce(F.col(k), _filler(field.dataType)).alias(f"_kv{i}"))
+            names += [f"_kn{i}", f"_kv{i}"]
+        else:
+            cols.append(F.col(k).alias(f"_kv{i}"))
+            names.append(f"_kv{i}")
+    return df.select("*", *cols), names
 
 
 def flag_repeated(df: DataFrame, keys: Sequence[str], flag: str = "is_duplicate") -> DataFrame:
     """Flag every row whose key occurs more than once, the first included; drop nothing."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
-    return (
-        _null_safe_join(df, counts, keys)
-        .withColumn(flag, F.col("_key_rows") > 1)
-        .drop("_key_rows")
+    keyed, join_keys = _with_join_keys(df, keys)
+    counts = keyed.groupBy(*join_keys).agg(F.count(F.lit(1)).alias("_key_rows"))
+    return keyed.join(counts, join_keys, "left").select(
+        *df.columns, (F.col("_key_rows") > 1).alias(flag)
     )
 
 
@@ -63,15 +85,14 @@ def flag_repeated_and_survivor(
         F.col(ROW_FILE).alias("_of"),
         F.col(ROW_INDEX).alias("_oi"),
     )
-    ranked = df.withColumn("_rank", rank)
-    best = ranked.groupBy(*keys).agg(
+    keyed, join_keys = _with_join_keys(df.withColumn("_rank", rank), keys)
+    best = keyed.groupBy(*join_keys).agg(
         F.count(F.lit(1)).alias("_key_rows"), F.min("_rank").alias("_best")
     )
-    return (
-        _null_safe_join(ranked, best, keys)
-        .withColumn(duplicate_flag, F.col("_key_rows") > 1)
-        .withColumn(survivor_flag, F.col("_rank") == F.col("_best"))
-        .drop("_key_rows", "_best", "_rank")
+    return keyed.join(best, join_keys, "left").select(
+        *df.columns,
+        (F.col("_key_rows") > 1).alias(duplicate_flag),
+        (F.col("_rank") == F.col("_best")).alias(survivor_flag),
     )
 
 
@@ -90,10 +111,11 @@ def lookup_join(
     """Join a fact to a lookup table, broadcasting the lookup only after a size check.
 
     With ``max_rows`` given, the lookup is counted (up to one row past the
-    limit) and broadcast when it fits; past the limit, or with no limit, the
-    join is planned normally and adaptive execution picks broadcast or a
-    shuffle from the measured size at run time.
+    limit) and broadcast when it fits; ``max_rows=0`` means the caller has
+    already checked the size. Past the limit, or with no limit, the join is
+    planned normally and adaptive execution picks broadcast or a shuffle
+    from the measured size at run time.
     """
-    if max_rows is not None and fits(lookup, max_rows):
+    if max_rows == 0 or (max_rows is not None and fits(lookup, max_rows)):
         lookup = F.broadcast(lookup)
     return fact.join(lookup, on, how)

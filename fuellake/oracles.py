@@ -10,8 +10,11 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_FOLDER = Path(__file__).parent / "operators" / "sql"
+# Macros shared by the statements (text cleaning and parsing), run first.
+PRELUDE = SQL_FOLDER / "macros.sql.in"
 
 
 def oracle_statements() -> dict[str, str]:
-    """Job name to SQL text, for every job that has one."""
-    return {p.stem: p.read_text() for p in sorted(SQL_FOLDER.glob("*.sql"))}
+    """Job name to SQL text (macros first, then the query), for every job that has one."""
+    prelude = PRELUDE.read_text()
+    return {p.stem: prelude + "\n" + p.read_text() for p in sorted(SQL_FOLDER.glob("*.sql"))}

@@ -50,40 +50,55 @@ class FuelModel:
         self.spark = spark
         self.raw = raw
         self.settings = settings or Settings()
+        self._batches: dict[str, Batch] = {}
 
     # -- batches -----------------------------------------------------------
-    @cached_property
+    @property
     def batches(self) -> dict[str, Batch]:
-        chosen = {}
-        for name in ("fuel_prices", "seller_volumes", "locality_sales", "outlet_registry"):
-            df = getattr(self.raw, name)
-            if df is not None:
-                chosen[name] = choose_batch(df, name, self.settings.batch_id)
-        return chosen
+        """The chosen batch of every raw source table that is present."""
+        return {
+            name: self.batch(name)
+            for name in ("fuel_prices", "seller_volumes", "locality_sales", "outlet_registry")
+            if getattr(self.raw, name) is not None
+        }
+
+    def batch(self, name: str) -> Batch:
+        """The chosen batch of one raw table, decided on first use only."""
+        if name not in self._batches:
+            self._batches[name] = choose_batch(self.raw.table(name), name, self.settings.batch_id)
+        return self._batches[name]
 
     def batch_of(self, name: str) -> DataFrame:
         df = self.raw.table(name)
         if name in IDENTIFIED:
             df = with_row_identity(df)
-        return resolve_columns(batch_rows(df, self.batches[name]), name)
+        return resolve_columns(batch_rows(df, self.batch(name)), name)
 
     @property
     def run_at(self) -> datetime:
         if self.settings.run_at is not None:
             return self.settings.run_at
-        return self.batches["fuel_prices"].loaded_at
+        return self.batch("fuel_prices").loaded_at
 
     @property
     def batch_id(self) -> str:
-        return self.batches["fuel_prices"].batch_id
+        return self.batch("fuel_prices").batch_id
 
     @property
     def _years(self) -> tuple[int, int]:
         return self.settings.first_year, self.settings.last_year
 
-    @property
-    def _max_rows(self) -> int:
-        return self.settings.broadcast_max_rows
+    @cached_property
+    def _max_rows(self) -> int | None:
+        """Row limit for broadcasting the product mapping: checked once per model.
+
+        When the cleaned mapping fits, every per-source slice of it fits too,
+        so later joins broadcast without counting again (limit 0 means
+        "already checked"); otherwise they are planned as ordinary joins.
+        """
+        from fuellake.operators.keys import fits
+
+        return 0 if fits(self.ref_product_map, self.settings.broadcast_max_rows) else None
 
     def use_published(self, store: TableStore, names: list[str]) -> "FuelModel":
         """Read the named stages from written tables instead of recomputing them.
@@ -166,9 +181,10 @@ class FuelModel:
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        return dimensions.dim_seller(
-            self.silver_seller_volumes, self.ref_company_group, self._max_rows
-        )
+        from fuellake.operators.keys import fits
+
+        checked = 0 if fits(self.ref_company_group, self.settings.broadcast_max_rows) else None
+        return dimensions.dim_seller(self.silver_seller_volumes, self.ref_company_group, checked)
 
     @cached_property
     def dim_outlet(self) -> DataFrame:

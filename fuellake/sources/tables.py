@@ -85,28 +85,33 @@ def with_row_identity(df: DataFrame) -> DataFrame:
         )
 
 
-@dataclass
 class RawTables:
-    """DataFrames of the raw lake tables; any may be None when not delivered."""
-
-    fuel_prices: DataFrame | None = None
-    seller_volumes: DataFrame | None = None
-    locality_sales: DataFrame | None = None
-    outlet_registry: DataFrame | None = None
-    product_map: DataFrame | None = None
-    company_groups: DataFrame | None = None
-    attribute_dictionary: DataFrame | None = None
-    landing_files: DataFrame | None = None
-    expected_inputs: DataFrame | None = None
+    """DataFrames of the raw lake tables, read from a folder on first use.
+
+    Tables can also be given directly as keyword arguments; a table that is
+    neither given nor present in the folder is None.
+    """
+
+    def __init__(self, spark: SparkSession | None = None, folder: str | None = None, **frames: DataFrame | None):
+        unknown = set(frames) - set(ALL_TABLES)
+        if unknown:
+            raise ValueError(f"unknown raw tables: {sorted(unknown)}")
+        self._spark = spark
+        self._folder = folder
+        self._frames = dict(frames)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "RawTables":
-        tables = {}
-        for name in ALL_TABLES:
-            path = os.path.join(folder, f"{name}.parquet")
-            if os.path.exists(path) or "://" in folder:
-                tables[name] = read_table(spark, folder, name)
-        return cls(**tables)
+        return cls(spark, folder)
+
+    def __getattr__(self, name: str) -> DataFrame | None:
+        if name.startswith("_") or name not in ALL_TABLES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            path = os.path.join(self._folder or "", f"{name}.parquet")
+            present = self._folder is not None and (os.path.exists(path) or "://" in self._folder)
+            self._frames[name] = read_table(self._spark, self._folder, name) if present else None
+        return self._frames[name]
 
     def table(self, name: str) -> DataFrame:
         df = getattr(self, name)
