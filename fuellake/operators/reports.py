@@ -144,7 +144,10 @@ def _guarded_corr(x: F.Column, y: F.Column) -> F.Column:
         & (F.max(xs) != F.min(xs))
         & (F.max(ys) != F.min(ys))
     )
-    return F.when(defined, F.round(F.corr(xs, ys), 4))
+    # Population covariance over the product of population deviations; a
+    # zero deviation gives null rather than an error under ANSI mode.
+    pearson = F.try_divide(F.covar_pop(xs, ys), F.stddev_pop(xs) * F.stddev_pop(ys))
+    return F.when(defined, F.round(pearson, 4))
 
 
 def price_correlations(mart: DataFrame) -> DataFrame:
