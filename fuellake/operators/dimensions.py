@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,11 @@ def dim_calendar(spark: SparkSession, first_year: int, last_year: int) -> DataFr
     """
     if first_year > last_year:
         raise ValueError(f"first year {first_year} is after last year {last_year}")
-    start = F.make_date(F.lit(first_year), F.lit(1), F.lit(1))
-    n_days = spark.range(1).select(
-        F.datediff(F.make_date(F.lit(last_year), F.lit(12), F.lit(31)), start).alias("n")
-    ).first()["n"]
-    days = spark.range(0, n_days + 1).select(F.date_add(start, F.col("id").cast("int")).alias("day"))
+    start = date(first_year, 1, 1)
+    n_days = (date(last_year, 12, 31) - start).days
+    days = spark.range(0, n_days + 1).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("day")
+    )
     return days.select(
         "day",
         F.year("day").alias("year"),
