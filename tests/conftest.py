@@ -17,12 +17,7 @@ def data_folder(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="fuellake-tests-", dir="/tmp")
-    session = build_session(
-        "local[4]",
-        app_name="fuellake-tests",
-        shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints")},
-    )
+    session = build_session("local[4]", app_name="fuellake-tests", shuffle_partitions=8)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
