@@ -266,3 +266,59 @@ def concentration_year(
         round_ratio(F.col("_leader_v") * F.lit(100), F.col("_total"), 2).alias("leader_share"),
         "band",
     )
+
+
+# Movements of a seller in its market over the observed months.
+ENTRY = "ENTRADA"
+EXIT = "SAIDA"
+ENTRY_AND_EXIT = "ENTRADA_E_SAIDA"
+SIDE = ["state", "product"]
+
+
+def seller_entry_exit(seller_volume: DataFrame) -> DataFrame:
+    """Sellers that entered or left a (state, product) market within the observed months.
+
+    A seller enters when its first month with positive net volume comes after
+    the first positive month of its market, and exits when its last one comes
+    before the market's last positive month; sellers present from the first
+    month to the last are left out. Both steps are partially aggregated
+    ``groupBy``s (seller grain, then market grain), so a market holding most
+    of the volume rows still splits across tasks before its one-row summary.
+    """
+    positive = seller_volume.where(F.col("volume_l") > 0)
+    per_seller = positive.groupBy(*SIDE, "seller_key").agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count_distinct("month").alias("months_active"),
+        F.sum("volume_l").cast(VOLUME_SUM).alias("volume_l"),
+        F.min("company").alias("company"),
+        F.min("company_group").alias("company_group"),
+    )
+    bounds = positive.groupBy(*SIDE).agg(
+        F.min("month").alias("market_first_month"),
+        F.max("month").alias("market_last_month"),
+    )
+    entered = F.col("first_month") > F.col("market_first_month")
+    exited = F.col("last_month") < F.col("market_last_month")
+    movement = (
+        F.when(entered & exited, F.lit(ENTRY_AND_EXIT))
+        .when(entered, F.lit(ENTRY))
+        .when(exited, F.lit(EXIT))
+    )
+    return (
+        per_seller.join(bounds, SIDE)
+        .select(
+            *SIDE,
+            "seller_key",
+            "company",
+            "company_group",
+            "first_month",
+            "last_month",
+            "months_active",
+            "volume_l",
+            "market_first_month",
+            "market_last_month",
+            movement.alias("movement"),
+        )
+        .where(F.col("movement").isNotNull())
+    )

@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fuellake.functions import exact_quantiles
+from fuellake.functions import UNBRANDED_LABEL, clean_text, exact_quantiles, round_ratio
 from fuellake.operators.references import UNMAPPED
 
 WEEK = ["locality_code", "state", "product", "year", "week_start", "week"]
@@ -22,14 +22,18 @@ LOCALITY_YEAR = ["locality_code", "state", "product", "year"]
 STATE_MONTH = ["state", "month_start", "product"]
 
 
-def price_eligible(prices: DataFrame) -> DataFrame:
-    """Observations fit for statistics: valid, matched, mapped and the survivor of their key."""
+def _fit_for_statistics(prices: DataFrame) -> DataFrame:
     return prices.where(
         F.col("price_valid")
         & F.col("locality_matched")
         & (F.col("product") != UNMAPPED)
         & F.col("is_survivor")
-    ).select(
+    )
+
+
+def price_eligible(prices: DataFrame) -> DataFrame:
+    """Observations fit for statistics: valid, matched, mapped and the survivor of their key."""
+    return _fit_for_statistics(prices).select(
         "locality_code",
         "state",
         "product",
@@ -198,3 +202,58 @@ def price_outliers(eligible: DataFrame, factor: Decimal = Decimal("1.5")) -> Dat
         F.col("upper").cast("double").alias("upper"),
         ((F.col("price") < F.col("lower")) | (F.col("price") > F.col("upper"))).alias("is_outlier"),
     )
+
+
+def brand_price_gap(prices: DataFrame) -> DataFrame:
+    """Unbranded stations against branded ones, per state, month and main product.
+
+    Eligible observations of a main product are split by the station's brand
+    as surveyed: the unbranded label on one side, any other brand on the
+    other; rows whose brand is null or blank are left out. Each side gets its count,
+    outlets and exact lower median; ``gap`` is the unbranded median minus the
+    branded one and ``relative_gap`` that gap over the branded median. A month
+    with one side only keeps its row, with the other side empty.
+    """
+    sides = (
+        _fit_for_statistics(prices)
+        .where(F.coalesce(F.col("is_main"), F.lit(False)) & (clean_text("bandeira") != F.lit("")))
+        .select(
+            "state",
+            F.trunc("observed_on", "month").alias("month_start"),
+            "product",
+            "tax_id",
+            "price",
+            (clean_text("bandeira") == UNBRANDED_LABEL).alias("unbranded"),
+        )
+    )
+    cell = [*STATE_MONTH, "unbranded"]
+    stats = sides.groupBy(*cell).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_distinct("tax_id").alias("outlets"),
+    )
+    medians = exact_quantiles(sides, cell, "price", {"median": "0.5"})
+    per_side = stats.join(medians, cell)
+
+    def side(unbranded: bool, name: str) -> F.Column:
+        return F.max(F.when(F.col("unbranded") == F.lit(unbranded), F.col(name)))
+
+    wide = per_side.groupBy(*STATE_MONTH).agg(
+        side(True, "observations").alias("unbranded_observations"),
+        side(True, "outlets").alias("unbranded_outlets"),
+        side(True, "median").alias("unbranded_median"),
+        side(False, "observations").alias("branded_observations"),
+        side(False, "outlets").alias("branded_outlets"),
+        side(False, "median").alias("branded_median"),
+    )
+    gap = F.col("unbranded_median") - F.col("branded_median")
+    return wide.select(
+        *STATE_MONTH,
+        "unbranded_observations",
+        "unbranded_outlets",
+        "unbranded_median",
+        "branded_observations",
+        "branded_outlets",
+        "branded_median",
+        gap.alias("gap"),
+        round_ratio(gap, F.col("branded_median"), 4).alias("relative_gap"),
+    )

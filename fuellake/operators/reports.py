@@ -245,3 +245,33 @@ def top_brands(network: DataFrame, k: int = 10) -> DataFrame:
         "outlets",
         round_ratio(F.col("outlets") * F.lit(100), F.col("_total"), 2).alias("share_pct"),
     )
+
+
+def price_quartile_report(locality_year: DataFrame) -> DataFrame:
+    """How far apart the localities of one state price a product in a year.
+
+    Per (state, product, year), the exact lower quartiles of the annual median
+    prices of the localities with sufficient survey coverage, their range, the
+    interquartile range and that range relative to the state's middle
+    locality. Quartiles count per distinct median, so a state with thousands
+    of localities still spreads its rows across tasks.
+    """
+    scope = ["state", "product", "year"]
+    covered = locality_year.where(F.col("sufficient"))
+    counts = covered.groupBy(*scope).agg(
+        F.count(F.lit(1)).alias("localities"),
+        F.min("median").alias("lowest_median"),
+        F.max("median").alias("highest_median"),
+    )
+    quartiles = exact_quantiles(covered, scope, "median", {"q1": "0.25", "q2": "0.5", "q3": "0.75"})
+    return counts.join(quartiles, scope).select(
+        *scope,
+        "localities",
+        "lowest_median",
+        "q1",
+        F.col("q2").alias("median_of_medians"),
+        "q3",
+        "highest_median",
+        (F.col("q3") - F.col("q1")).alias("iqr"),
+        round_ratio(F.col("q3") - F.col("q1"), F.col("q2"), 4).alias("relative_iqr"),
+    )

@@ -329,6 +329,15 @@ class FuelModel:
     def top_brands(self) -> DataFrame:
         return reports.top_brands(self.brand_network, self.settings.top_k)
 
+    def price_quartile_report(self) -> DataFrame:
+        return reports.price_quartile_report(self.price_locality_year)
+
+    def seller_entry_exit(self) -> DataFrame:
+        return market.seller_entry_exit(self.seller_volume)
+
+    def brand_price_gap(self) -> DataFrame:
+        return prices.brand_price_gap(self.silver_prices)
+
     # -- quality -----------------------------------------------------------
     def price_rules(self) -> DataFrame:
         return quality.price_rules(self.silver_prices, self.price_outliers, self.run_at)

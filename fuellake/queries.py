@@ -264,6 +264,21 @@ def top_brands(spark: SparkSession, folder: str) -> DataFrame:
     return model(spark, folder).top_brands()
 
 
+def price_quartile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of locality annual medians per state, product and year."""
+    return model(spark, folder).price_quartile_report()
+
+
+def seller_entry_exit(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers entering or leaving each state and product market."""
+    return model(spark, folder).seller_entry_exit()
+
+
+def brand_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbranded against branded median price per state, month and main product."""
+    return model(spark, folder).brand_price_gap()
+
+
 # -- quality --------------------------------------------------------------------
 def price_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The six price quality rules."""
