@@ -46,10 +46,24 @@ IDENTIFIED = ("fuel_prices", "locality_sales")
 class FuelModel:
     """Silver tables, dimensions, facts and marts of one batch."""
 
-    def __init__(self, spark: SparkSession, raw: RawTables, settings: Settings | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw: RawTables,
+        settings: Settings | None = None,
+        stage_store: TableStore | None = None,
+    ):
+        """``stage_store``, when given, receives the typed price table on first use.
+
+        The typed price table feeds every price statistic through several
+        branches (counts, quantiles, fences); writing it once and reading it
+        back parses the raw survey once instead of once per branch, and later
+        stages restart from the files after a lost executor.
+        """
         self.spark = spark
         self.raw = raw
         self.settings = settings or Settings()
+        self.stage_store = stage_store
         self._batches: dict[str, Batch] = {}
 
     # -- batches -----------------------------------------------------------
@@ -136,13 +150,16 @@ class FuelModel:
 
     @cached_property
     def silver_prices(self) -> DataFrame:
-        return conform.silver_prices(
+        typed = conform.silver_prices(
             self.batch_of("fuel_prices"),
             self.ref_product_map,
             self.locality_lookup,
             *self._years,
             self._max_rows,
         )
+        if self.stage_store is None:
+            return typed
+        return self.stage_store.publish("silver_prices", typed)
 
     @cached_property
     def silver_seller_volumes(self) -> DataFrame:

@@ -10,6 +10,8 @@ of each source and the years 2022-2024.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,17 @@ def model(spark: SparkSession, folder: str, settings: Settings | None = None) ->
     return FuelModel(spark, RawTables.from_folder(spark, folder), settings)
 
 
+def staged_model(spark: SparkSession, folder: str, settings: Settings | None = None) -> FuelModel:
+    """A model that writes the typed price table once, in a fresh run folder, and reads it back.
+
+    Used by jobs whose plan reads the typed prices through several branches
+    (counts, quantiles, fences, marts): the raw survey is then parsed,
+    mapped and de-duplicated once per job instead of once per branch.
+    """
+    run = TableStore(spark, f"{default_lake_root(spark, folder)}/runs/{uuid.uuid4().hex}")
+    return FuelModel(spark, RawTables.from_folder(spark, folder), settings, stage_store=run)
+
+
 # -- references and typed tables ------------------------------------------------
 def ref_product_map(spark: SparkSession, folder: str) -> DataFrame:
     """Product mapping cleaned to one row per (source, label)."""
@@ -144,7 +157,7 @@ def price_eligible(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly exact price statistics per locality and product."""
-    return model(spark, folder).price_weekly
+    return staged_model(spark, folder).price_weekly
 
 
 def price_weekly_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,33 +167,33 @@ def price_weekly_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_locality_year(spark: SparkSession, folder: str) -> DataFrame:
     """Annual price per locality with sufficiency and relative index."""
-    return model(spark, folder).price_locality_year
+    return staged_model(spark, folder).price_locality_year
 
 
 def price_state_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly price statistics per state and main product."""
-    return model(spark, folder).price_state_month
+    return staged_model(spark, folder).price_state_month
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible observations flagged against interquartile fences."""
-    return model(spark, folder).price_outliers
+    return staged_model(spark, folder).price_outliers
 
 
 # -- marts ----------------------------------------------------------------------
 def mart_state_month(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, price and concentration per market side by side."""
-    return model(spark, folder).mart_state_month
+    return staged_model(spark, folder).mart_state_month
 
 
 def mart_locality_year(spark: SparkSession, folder: str) -> DataFrame:
     """Sales beside annual prices per locality, product and year."""
-    return model(spark, folder).mart_locality_year
+    return staged_model(spark, folder).mart_locality_year
 
 
 def survey_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Price-survey coverage per state, year and main product."""
-    return model(spark, folder).survey_coverage
+    return staged_model(spark, folder).survey_coverage
 
 
 def volume_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +208,7 @@ def brand_network(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the rebuild's stages."""
-    return model(spark, folder).stage_counts()
+    return staged_model(spark, folder).stage_counts()
 
 
 # -- reports --------------------------------------------------------------------
@@ -221,27 +234,27 @@ def concentration_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_summary_year(spark: SparkSession, folder: str) -> DataFrame:
     """Annual price summary per state and main product."""
-    return model(spark, folder).price_summary_year()
+    return staged_model(spark, folder).price_summary_year()
 
 
 def indicator_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Highest and lowest states by price indicators for the report year and product."""
-    return model(spark, folder).indicator_extremes(REPORT_YEAR, REPORT_PRODUCT)
+    return staged_model(spark, folder).indicator_extremes(REPORT_YEAR, REPORT_PRODUCT)
 
 
 def price_top_bottom(spark: SparkSession, folder: str) -> DataFrame:
     """Three dearest and three cheapest states for the report year and product."""
-    return model(spark, folder).price_top_bottom(REPORT_YEAR, REPORT_PRODUCT)
+    return staged_model(spark, folder).price_top_bottom(REPORT_YEAR, REPORT_PRODUCT)
 
 
 def market_series(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly market series per product and state."""
-    return model(spark, folder).market_series()
+    return staged_model(spark, folder).market_series()
 
 
 def price_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Correlations of median price with volume and concentration."""
-    return model(spark, folder).price_correlations()
+    return staged_model(spark, folder).price_correlations()
 
 
 def reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,12 +264,12 @@ def reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """National survey coverage per year and main product."""
-    return model(spark, folder).coverage_rollup()
+    return staged_model(spark, folder).coverage_rollup()
 
 
 def comparable_localities(spark: SparkSession, folder: str) -> DataFrame:
     """Publishable localities, dearest first."""
-    return model(spark, folder).comparable_localities()
+    return staged_model(spark, folder).comparable_localities()
 
 
 def top_brands(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,7 +279,7 @@ def top_brands(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_quartile_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles of locality annual medians per state, product and year."""
-    return model(spark, folder).price_quartile_report()
+    return staged_model(spark, folder).price_quartile_report()
 
 
 def seller_entry_exit(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,13 +289,13 @@ def seller_entry_exit(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Unbranded against branded median price per state, month and main product."""
-    return model(spark, folder).brand_price_gap()
+    return staged_model(spark, folder).brand_price_gap()
 
 
 # -- quality --------------------------------------------------------------------
 def price_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The six price quality rules."""
-    return model(spark, folder).price_rules()
+    return staged_model(spark, folder).price_rules()
 
 
 def seller_volume_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,7 +310,7 @@ def locality_sales_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Share, locality-mart and reconciliation rules."""
-    return model(spark, folder).market_rules()
+    return staged_model(spark, folder).market_rules()
 
 
 def orphan_locality_rule(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,7 +320,7 @@ def orphan_locality_rule(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """All rule results summarised by status."""
-    return model(spark, folder).quality_summary()
+    return staged_model(spark, folder).quality_summary()
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
