@@ -14,9 +14,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+def configured_shared_folder(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder, or None when none is configured."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises when none is configured."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = configured_shared_folder(spark)
     if not folder:
         raise ValueError(
             "spark.checkpoint.dir is not set: configure a shared folder or pass a lake root"

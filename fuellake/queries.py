@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fuellake.config import Settings
 from fuellake.plans import pipelines
 from fuellake.plans.model import FuelModel
-from fuellake.plans.store import TableStore, default_lake_root
+from fuellake.plans.store import TableStore, configured_shared_folder, default_lake_root
 from fuellake.sources import bronze, landing
 from fuellake.sources.tables import RawTables
 from fuellake.streaming import prices as price_streams
@@ -41,7 +41,11 @@ def staged_model(spark: SparkSession, folder: str, settings: Settings | None = N
     Used by jobs whose plan reads the typed prices through several branches
     (counts, quantiles, fences, marts): the raw survey is then parsed,
     mapped and de-duplicated once per job instead of once per branch.
+    Without a configured shared folder there is nowhere safe to write, so
+    the model stays lazy and gives the same rows.
     """
+    if not configured_shared_folder(spark):
+        return model(spark, folder, settings)
     run = TableStore(spark, f"{default_lake_root(spark, folder)}/runs/{uuid.uuid4().hex}")
     return FuelModel(spark, RawTables.from_folder(spark, folder), settings, stage_store=run)
 
