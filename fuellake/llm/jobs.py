@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fuellake.llm import lattice_lm, phrase_index, simhash, token_files, toxicity, url_rules
+from fuellake.llm import lattice_lm, main_text, phrase_index, repeats, simhash, token_files, toxicity, url_rules
 from fuellake.llm.common import in_fold, read_table, scratch_folder
 
 URL_RULES = [
@@ -35,6 +35,11 @@ def lattice_scores(spark: SparkSession, folder: str) -> DataFrame:
     return lattice_lm.score_documents(docs, ~in_fold("doc_id", 1), vocabulary("piece_bpe_32k.model"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that repeat passages of 100 bytes seen earlier."""
+    return repeats.repeat_digests(read_table(spark, folder, "documents"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and group of every document."""
     return simhash.near_duplicate_digests(read_table(spark, folder, "documents"))
@@ -61,6 +66,12 @@ def token_table(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.token_digests(read_table(spark, folder, "documents"), path, vocabulary("byte_bpe_50k.json"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of the URL rules on every page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
