@@ -13,7 +13,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fuellake.llm import lattice_lm, main_text, phrase_index, repeats, simhash, token_files, toxicity, url_rules
+from pyspark.sql import functions as F
+
+from fuellake.llm import (
+    lattice_lm,
+    main_text,
+    phrase_index,
+    pieces,
+    ranked_search,
+    repeats,
+    simhash,
+    token_files,
+    toxicity,
+    url_rules,
+)
 from fuellake.llm.common import in_fold, read_table, scratch_folder
 
 URL_RULES = [
@@ -35,6 +48,22 @@ def lattice_scores(spark: SparkSession, folder: str) -> DataFrame:
     return lattice_lm.score_documents(docs, ~in_fold("doc_id", 1), vocabulary("piece_bpe_32k.model"))
 
 
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    model = vocabulary("piece_bpe_32k.model")
+    encoded = pieces.encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return pieces.decode_ids(encoded, model).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("decodes")
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents by BM25 for each document whose id is divisible by 100."""
+    docs = read_table(spark, folder, "documents")
+    return ranked_search.top_documents(docs, docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id"), 10)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that repeat passages of 100 bytes seen earlier."""
     return repeats.repeat_digests(read_table(spark, folder, "documents"))

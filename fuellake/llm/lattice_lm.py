@@ -151,7 +151,8 @@ def piece_scores(words: DataFrame, classes: list[str], pieces: list[str]) -> dic
                     if n:
                         counter.update(best)
         for k, counter in enumerate(found):
-            yield pd.DataFrame({"piece": list(counter), "k": k, "n": list(counter.values())})
+            if counter:
+                yield pd.DataFrame({"piece": list(counter), "k": k, "n": list(counter.values())})
 
     counts = words.select("word", *classes).mapInPandas(used, "piece string, k int, n long")
     # As many rows as the vocabulary has pieces, for each class, at most.

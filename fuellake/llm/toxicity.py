@@ -120,7 +120,8 @@ def context_counts(docs: DataFrame, wanted: set[str] | None, phrases: bool = Fal
                     if entries:
                         context = crc32(f"{before} {after}".encode("utf-8", "replace"))
                         found.update((e, context) for e in entries if e)
-            yield pd.DataFrame(list(found), columns=["entry", "context"])
+            if found:
+                yield pd.DataFrame(list(found), columns=["entry", "context"])
 
     rows = docs.select("text").mapInPandas(contexts, "entry string, context long").distinct()
     return rows.groupBy("entry").agg(F.count("*").alias("n"))
