@@ -30,7 +30,9 @@ GRAM = 32
 PIECE = 1 << 21
 BUCKETS_PER_PARTITION = 4
 
-PACKED = {"gram": "<u8", "name": "<u8", "doc": "<i8", "row": "<i8", "start": "<i4", "n": "<i4"}
+PACKED = {"gram": "<u8", "name": "<u8", "doc": "<i8", "row": "<i8", "start": "<i4", "n": "<i2"}
+# Sent as differences from row to row, which are small and pack well.
+DIFFERENCES = {"doc", "row", "start"}
 
 
 class RangeHashes:
@@ -121,12 +123,15 @@ def packed_by_bucket(found: dict, buckets: int) -> pd.DataFrame:
     import numpy as np
 
     bucket = (found["gram"] >> np.uint64(20)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
+    order = np.lexsort([found["start"], found["row"], bucket])
     numbers, firsts = np.unique(bucket[order], return_index=True)
     ends = [*firsts[1:].tolist(), len(order)]
     columns = {}
     for name, kind in PACKED.items():
         values = found[name][order].astype(kind)
+        if name in DIFFERENCES:
+            values[1:] -= values[:-1].copy()
+            values[firsts] = found[name][order[firsts]]
         columns[name] = [values[a:b].tobytes() for a, b in zip(firsts.tolist(), ends, strict=True)]
     return pd.DataFrame({"bucket": numbers.astype("int32"), **columns})
 
@@ -138,7 +143,11 @@ FOUND_SCHEMA = f"{ROW} long, gram long, start int, n int, repeated boolean"
 def unpacked(frame: pd.DataFrame) -> dict:
     import numpy as np
 
-    return {name: np.frombuffer(b"".join(frame[name]), kind) for name, kind in PACKED.items()}
+    found = {}
+    for name, kind in PACKED.items():
+        parts = [np.frombuffer(part, kind) for part in frame[name]]
+        found[name] = np.concatenate([np.cumsum(p, dtype=kind) for p in parts] if name in DIFFERENCES else parts)
+    return found
 
 
 def in_order(found: dict):
@@ -159,7 +168,7 @@ def selected(found: dict, rows, repeated) -> pd.DataFrame:
             ROW: found["row"][rows],
             "gram": found["gram"][rows].view("int64"),
             "start": found["start"][rows],
-            "n": found["n"][rows],
+            "n": found["n"][rows].astype("int32"),
             "repeated": repeated,
         }
     )
@@ -185,7 +194,8 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     if length < GRAM or length - GRAM >= 4096:
         raise ValueError(f"the length must lie between {GRAM} and {GRAM + 4095} bytes")
     buckets = BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    texts = docs.select(ROW, F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), "text")
+    texts = docs.select(ROW, "doc_id", "text")
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc")
 
     def name_segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import numpy as np
@@ -218,7 +228,7 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
         rows = np.flatnonzero(again | ~name)
         return pd.concat([certain, selected(found, rows, ~name[rows])])
 
-    dealt = texts.mapInPandas(name_segments, PACKED_SCHEMA)
+    dealt = texts.select(ROW, doc, "text").mapInPandas(name_segments, PACKED_SCHEMA)
     found = written(dealt.groupBy("bucket").applyInPandas(compare_segments, FOUND_SCHEMA), "segments")
 
     def name_stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -253,12 +263,12 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
         new = np.ones(len(order), bool)
         new[1:] = (np.diff(found["row"]) != 0) | (np.diff(found["start"]) != 1)
         firsts = np.flatnonzero(new)
-        found["n"] = np.zeros(len(order), "<i4")
+        found["n"] = np.zeros(len(order), "int32")
         found["n"][firsts] = np.diff(np.append(firsts, len(order)))
         return selected(found, firsts, True)
 
     unclear = found.where("NOT repeated").groupBy(ROW).agg(F.collect_list(F.struct("gram", "start", "n")).alias("wanted"))
-    parted = texts.join(unclear, ROW).select(ROW, "doc", "text", "wanted").mapInPandas(name_stretches, PACKED_SCHEMA)
+    parted = texts.join(unclear, ROW).select(ROW, doc, "text", "wanted").mapInPandas(name_stretches, PACKED_SCHEMA)
     partly = parted.groupBy("bucket").applyInPandas(compare_stretches, FOUND_SCHEMA)
     spans = found.where("repeated").unionByName(partly).select(ROW, "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
     return spans.groupBy(ROW).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
