@@ -33,6 +33,8 @@ COUNTED_AT_ONCE = 500_000
 # Log probability of a byte that no piece covers, before its share is divided among 256 bytes.
 BYTE_SHARE = 1e-4
 WORD_START = "▁"
+# Letters of a word that form one lattice.
+LONGEST_WORD = 256
 
 
 def split_words(text: str | None) -> list[str]:
@@ -51,55 +53,140 @@ def vocabulary_pieces(model_file: str) -> list[str]:
 
 
 class Lattice:
-    """Piece log probabilities of each class, with bytes for letters that no piece covers."""
-
-    def __init__(self, scores: dict[str, tuple[float, ...]]):
-        import math
-
-        self.scores = scores
-        self.longest = max(map(len, scores), default=1)
-        self.classes = len(next(iter(scores.values()), (0.0,)))
-        self.byte = math.log(BYTE_SHARE / 256)
-
-    def edges(self, word: str) -> Iterator[list[tuple[int, tuple[float, ...], str]]]:
-        """For each end in the word, the edges that arrive there: start, log probabilities and piece ('' for bytes)."""
-        text, get = WORD_START + word, self.scores.get
-        for end in range(1, len(text) + 1):
-            found = []
-            for start in range(max(0, end - self.longest), end):
-                score = get(text[start:end])
-                if score is not None:
-                    found.append((start, score, text[start:end]))
-            if not found or found[-1][0] != end - 1:
-                size = len(text[end - 1].encode("utf-8", "surrogatepass"))
-                found.append((end - 1, (self.byte * size,) * self.classes, ""))
-            yield found
-
-    def log_marginals(self, word: str) -> list[float]:
-        """Natural log, for each class, of the summed probability of all segmentations."""
-        from math import exp, log
-
-        forward = [[0.0] for _ in range(self.classes)]
-        for found in self.edges(word):
-            for k, reached in enumerate(forward):
-                terms = [reached[start] + score[k] for start, score, _ in found]
-                top = max(terms)
-                reached.append(top if len(terms) == 1 else top + log(sum([exp(t - top) for t in terms])))
-        return [reached[-1] for reached in forward]
-
-    def best_pieces(self, word: str) -> list[str]:
-        """Pieces of the likeliest segmentation in the first class; letters given as bytes are left out."""
-        best, back = [0.0], [(0, "")]
-        for found in self.edges(word):
-            score, start, piece = max([(best[s] + p[0], s, x) for s, p, x in found])
-            best.append(score)
-            back.append((start, piece))
-        pieces, at = [], len(best) - 1
-        while at:
-            at, piece = back[at]
-            if piece:
-                pieces.append(piece)
-        return pieces
+    """Lattices of many words at once: edges are looked up, and places reached, for all words together.
+
+    ``scores`` has a row of log probabilities (one per class) for each piece.
+    Letters that no piece covers are written in bytes. A word of more than
+    ``LONGEST_WORD`` letters is cut, and no edge crosses a cut.
+    """
+
+    def __init__(self, pieces: list[str], scores):
+        import numpy as np
+
+        self.scores = np.vstack([scores, np.full((1, scores.shape[1]), np.log(BYTE_SHARE / 256))])
+        self.longest = max(map(len, pieces), default=1)
+        hashes = np.array([self.hashed(self.codes(p)) for p in pieces], "uint64")
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.slot(self.hashes)] = True
+
+    @staticmethod
+    def codes(text: str):
+        import numpy as np
+
+        return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype("uint64")
+
+    @staticmethod
+    def step(hashes, codes):
+        import numpy as np
+
+        return hashes * np.uint64(0x9E3779B97F4A7C15) + codes + np.uint64(1)
+
+    @staticmethod
+    def slot(hashes):
+        import numpy as np
+
+        return (hashes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(44)
+
+    def hashed(self, codes):
+        import numpy as np
+
+        found = np.zeros(1, "uint64")
+        for i in range(len(codes)):
+            found = self.step(found, codes[i : i + 1])
+        return found[0]
+
+    def edges(self, parts: list[str]):
+        """Edges by their end in the part, then by part: end, first and last place, piece, letters' bytes."""
+        import numpy as np
+
+        codes = self.codes("".join(parts))
+        sizes = np.array([len(p) for p in parts])
+        ends = np.repeat(np.cumsum(sizes), sizes)
+        part = np.repeat(np.arange(len(parts)), sizes)
+        first = ends - sizes[part]
+        found, hashes = [], np.zeros(len(codes), "uint64")
+        single = np.zeros(len(codes), bool)
+        for size in range(1, min(self.longest, sizes.max(initial=0)) + 1):
+            hashes = self.step(hashes[: len(codes) - size + 1], codes[size - 1 :])
+            at = np.flatnonzero(self.maybe[self.slot(hashes)] & (np.arange(len(hashes)) + size <= ends[: len(hashes)]))
+            place = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+            hit = self.hashes[place] == hashes[at]
+            found.append((at[hit], np.full(hit.sum(), size), self.order[place[hit]]))
+            if size == 1:
+                single[at[hit]] = True
+        rest = np.flatnonzero(~single)
+        found.append((rest, np.ones(len(rest), "int64"), np.full(len(rest), len(self.scores) - 1)))
+        start, size, piece = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((part[start], start + size - first[start]))
+        start, size, piece = start[order], size[order], piece[order]
+        letter = codes[start]
+        in_bytes = 1 + (letter >= 0x80) + (letter >= 0x800).astype(int) + (letter >= 0x10000)
+        times = np.where(piece == len(self.scores) - 1, in_bytes, 1)
+        # Each part has one place more than letters: that before its first.
+        low = start + part[start]
+        return start + size - first[start], low, low + size, piece, times, np.cumsum(sizes + 1) - 1
+
+    def rounds(self, end):
+        """Slices of the edges with the same end in their part."""
+        import numpy as np
+
+        cuts = np.searchsorted(end, np.arange(1, end.max(initial=0) + 2))
+        return [slice(a, b) for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def log_marginals(self, words: list[str]):
+        """Natural log, for each word and class, of the summed probability of all segmentations."""
+        import numpy as np
+
+        parts, of = cut_parts(words)
+        end, low, high, piece, times, last = self.edges(parts)
+        reached = np.zeros((last[-1] + 1 if len(last) else 0, self.scores.shape[1]))
+        for now in self.rounds(end):
+            terms = reached[low[now]] + self.scores[piece[now]] * times[now, None]
+            to = high[now]
+            firsts = np.flatnonzero(np.append(True, to[1:] != to[:-1]))
+            top = np.maximum.reduceat(terms, firsts)
+            sizes = np.diff(np.append(firsts, len(to)))
+            reached[to[firsts]] = top + np.log(np.add.reduceat(np.exp(terms - np.repeat(top, sizes, axis=0)), firsts))
+        out = np.zeros((len(words), self.scores.shape[1]))
+        np.add.at(out, of, reached[last])
+        return out
+
+    def best_pieces(self, words: list[str]):
+        """Word and piece numbers of the likeliest segmentations in the first class, without bytes."""
+        import numpy as np
+
+        parts, of = cut_parts(words)
+        end, low, high, piece, times, last = self.edges(parts)
+        best, back = np.zeros(last[-1] + 1 if len(last) else 0), np.full(last[-1] + 1 if len(last) else 0, -1)
+        for now in self.rounds(end):
+            terms, to = best[low[now]] + self.scores[piece[now], 0] * times[now], high[now]
+            order = np.lexsort((-terms, to))
+            firsts = order[np.append(True, to[order][1:] != to[order][:-1])]
+            best[to[firsts]], back[to[firsts]] = terms[firsts], now.start + firsts
+        found, at, word = [], last, of
+        while len(at):
+            edge = back[at]
+            word, edge = word[edge >= 0], edge[edge >= 0]
+            found.append((word, piece[edge]))
+            at = low[edge]
+        word, piece = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (of, of)
+        known = piece < len(self.scores) - 1
+        return word[known], piece[known]
+
+
+def cut_parts(words: list[str]):
+    """Marked words, long ones cut, and the number of the word that each part belongs to."""
+    import numpy as np
+
+    parts, of = [], []
+    for i, word in enumerate(words):
+        word = WORD_START + word
+        for at in range(0, len(word), LONGEST_WORD):
+            parts.append(word[at : at + LONGEST_WORD])
+            of.append(i)
+    return parts, np.array(of, "int64")
 
 
 def count_words(docs: DataFrame, training: Column, classes: list, class_column: str) -> DataFrame:
@@ -129,40 +216,32 @@ def count_words(docs: DataFrame, training: Column, classes: list, class_column:
     return rows.groupBy("word").agg(F.sum("n").alias("seen"), *per_class)
 
 
-def piece_scores(words: DataFrame, classes: list[str], pieces: list[str]) -> dict[str, tuple[float, ...]]:
+def piece_scores(words: DataFrame, classes: list[str], pieces: list[str]):
     """Log probabilities of the pieces in each class, from the likeliest segmentations of all training words.
 
     ``classes`` names the count columns. The first segmentation ranks pieces by
     their place in the vocabulary. Each distinct word counts once: the pieces
     have to describe words not seen yet.
     """
-    from math import log
+    import numpy as np
 
-    zipf = {p: (-log((rank + 10) * log(len(pieces) + 10)),) for rank, p in enumerate(pieces)}
+    zipf = -np.log((np.arange(len(pieces)) + 10) * np.log(len(pieces) + 10))[:, None]
 
     def used(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from collections import Counter
-
-        lattice, found = Lattice(zipf), [Counter() for _ in classes]
+        lattice, found = Lattice(pieces, zipf), np.zeros((len(classes), len(pieces)), "int64")
         for frame in frames:
-            for word, *counts in frame.itertuples(index=False):
-                best = lattice.best_pieces(word)
-                for counter, n in zip(found, counts, strict=True):
-                    if n:
-                        counter.update(best)
-        for k, counter in enumerate(found):
-            if counter:
-                yield pd.DataFrame({"piece": list(counter), "k": k, "n": list(counter.values())})
-
-    counts = words.select("word", *classes).mapInPandas(used, "piece string, k int, n long")
+            word, piece = lattice.best_pieces(frame["word"].tolist())
+            for k, name in enumerate(classes):
+                found[k] += np.bincount(piece[frame[name].to_numpy()[word] > 0], minlength=len(pieces))
+        k, piece = np.nonzero(found)
+        yield pd.DataFrame({"piece": piece, "k": k, "n": found[k, piece]})
+
+    counts = words.select("word", *classes).mapInPandas(used, "piece long, k long, n long")
+    total = np.full((len(pieces), len(classes)), 0.1)
     # As many rows as the vocabulary has pieces, for each class, at most.
-    rows = counts.groupBy("piece", "k").agg(F.sum("n").alias("n")).collect()
-    found = {(r["piece"], r["k"]): r["n"] for r in rows}
-    totals = [0.1 * len(pieces) + sum(n for (_, of), n in found.items() if of == k) for k in range(len(classes))]
-    return {
-        p: tuple(log((1 - BYTE_SHARE) * (found.get((p, k), 0) + 0.1) / total) for k, total in enumerate(totals))
-        for p in pieces
-    }
+    for piece, k, n in counts.groupBy("piece", "k").agg(F.sum("n")).collect():
+        total[piece, k] += n
+    return np.log((1 - BYTE_SHARE) * total / total.sum(axis=0))
 
 
 def score_documents(
@@ -196,12 +275,13 @@ def score_documents(
     ).first()
     n, log10 = totals["c_all"], log(10)
     divisor = n + 0.5 * (totals["distinct"] + 1)
-    scores = piece_scores(words.where("c > 0 AND word <> ''"), names, vocabulary_pieces(vocabulary_file))
+    pieces = vocabulary_pieces(vocabulary_file)
+    scores = piece_scores(words.where("c > 0 AND word <> ''"), names, pieces)
 
     def marginal(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lattice = Lattice(scores)
+        lattice = Lattice(pieces, scores)
         for series in texts:
-            yield pd.Series([lattice.log_marginals(w) for w in series], dtype=object)
+            yield pd.Series(list(lattice.log_marginals(series.tolist())), dtype=object)
 
     marginal.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.Series]}
 

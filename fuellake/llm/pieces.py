@@ -88,7 +88,8 @@ def segment_words(words: DataFrame, pieces: DataFrame, of_bytes: list[int]) -> D
     # The vocabulary's size is fixed by its file.
     table = F.broadcast(pieces.groupBy("piece").agg(F.min(F.struct("cost", "id")).alias("p")))
     marked = F.when(F.col("word") == SPACE, "").otherwise(F.regexp_replace("word", "^ ", SPACE))
-    starts = words.select("*", marked.alias("marked")).selectExpr(
+    # Dealt by word once: the edges stay where their word is, and are gathered there.
+    starts = words.repartition("word").select("*", marked.alias("marked")).selectExpr(
         "word", "n", "marked", "explode_outer(if(marked = '', array(), sequence(1, length(marked)))) AS start"
     )
     substrings = starts.selectExpr(
