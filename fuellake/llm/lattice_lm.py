@@ -29,7 +29,7 @@ MAX_CLASSES = 8
 # Of the mass for words not seen in a class, the part that goes to words of the other classes.
 OTHER_CLASSES = 0.1
 # Words that a task counts before it hands the counts on.
-COUNTED_AT_ONCE = 500_000
+COUNTED_AT_ONCE = 150_000
 # Log probability of a byte that no piece covers, before its share is divided among 256 bytes.
 BYTE_SHARE = 1e-4
 WORD_START = "▁"

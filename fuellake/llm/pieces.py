@@ -28,6 +28,8 @@ SPACE = "▁"
 WORDS = re.compile(r" ?[^\s▁]+|\s|▁")
 # Words in the table that every task holds.
 FREQUENT_WORDS = 200_000
+# Words that a task counts before it hands the counts on.
+COUNTED_AT_ONCE = 150_000
 # Characters of a word that are segmented together. Longer words are cut, so that
 # the edges of one word stay few.
 LONGEST_WORD = 64
@@ -73,7 +75,7 @@ def distinct_words(docs: DataFrame) -> DataFrame:
         for frame in frames:
             for text in frame["text"]:
                 found.update(cut_words(text))
-                if len(found) > 500_000:
+                if len(found) > COUNTED_AT_ONCE:
                     yield pd.DataFrame({"word": list(found), "n": list(found.values())})
                     found.clear()
         if found:

@@ -27,7 +27,7 @@ from fuellake.llm.common import ROW, shuffle_partitions, with_row, written
 
 GRAM = 32
 # Bytes hashed at once; longer texts are hashed in overlapping pieces.
-PIECE = 1 << 21
+PIECE = 1 << 19
 BUCKETS_PER_PARTITION = 4
 
 PACKED = {"gram": "<u8", "name": "<u8", "doc": "<i8", "row": "<i8", "start": "<i4", "n": "<i2"}

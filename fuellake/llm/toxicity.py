@@ -107,9 +107,9 @@ def context_counts(docs: DataFrame, wanted: set[str] | None, phrases: bool = Fal
         from zlib import crc32
 
         matcher = Matcher(Lexicon())
-        for frame in frames:
+        for texts in (f["text"].iloc[at : at + 1000] for f in frames for at in range(0, len(f), 1000)):
             found = set()
-            for text in frame["text"]:
+            for text in texts:
                 words = matcher.words(text)
                 for before, word, after in zip(["", *words], words, [*words[1:], ""], strict=False):
                     entries = [f" {word} ", *[f" {word[:n]}" for n in BEGINNINGS if len(word) > n]]
