@@ -11,8 +11,7 @@ from fuellake.functions.parse import (
 )
 from fuellake.functions.stats import exact_quantiles, ratio, round_half_away, round_ratio
 from fuellake.functions.text import (
-    ACCENTED,
-    PLAIN,
+    MARKED_CAPITALS,
     UNBRANDED_LABEL,
     clean_text,
     digits_only,
@@ -21,9 +20,8 @@ from fuellake.functions.text import (
 )
 
 __all__ = [
-    "ACCENTED",
+    "MARKED_CAPITALS",
     "DECIMAL_TYPE",
-    "PLAIN",
     "UNBRANDED_LABEL",
     "clean_text",
     "digits_only",

@@ -16,6 +16,7 @@ DECIMAL_TYPE = "decimal(20,3)"
 # Brazilian number forms: dot-grouped thousands with a decimal comma
 # (1.234,5) or a bare decimal comma (5,49).
 _COMMA_DECIMAL = r"^[+-]?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+),[0-9]+$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def parse_decimal(c: str | Column) -> Column:
@@ -29,7 +30,7 @@ def parse_decimal(c: str | Column) -> Column:
     return (
         F.when(t == "", F.lit(None).cast(DECIMAL_TYPE))
         .when(t.rlike(_COMMA_DECIMAL), brazilian.try_cast(DECIMAL_TYPE))
-        .otherwise(t.try_cast(DECIMAL_TYPE))
+        .when(t.rlike(_PLAIN_DECIMAL), t.try_cast(DECIMAL_TYPE))
     )
 
 

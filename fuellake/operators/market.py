@@ -73,8 +73,9 @@ def market_totals(seller_rows: DataFrame) -> DataFrame:
 
 
 def _pct(part: Column, whole: Column) -> Column:
-    """100 x part / whole in double precision from exact decimal sums."""
-    return F.lit(100.0) * part.cast("double") / whole.cast("double")
+    """100 x part / whole in double precision from exact decimal sums; a part of the whole never exceeds 100."""
+    percent = F.lit(100.0) * part.cast("double") / whole.cast("double")
+    return F.when(part <= whole, F.least(percent, F.lit(100.0))).otherwise(percent)
 
 
 def ranked_shares(

@@ -39,6 +39,13 @@ def _as_text(field: T.StructField, value: Column, time_zone: str) -> Column:
     return value.cast("string")
 
 
+def _exact_text(field: T.StructField, value: Column, time_zone: str) -> Column:
+    """Text that differs wherever the values do; timestamps count in microseconds."""
+    if isinstance(field.dataType, T.TimestampType):
+        return F.unix_micros(value).cast("string")
+    return _as_text(field, value, time_zone)
+
+
 def _table_profile(name: str, df: DataFrame, time_zone: str) -> DataFrame:
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -74,7 +81,7 @@ def value_counts(tables: Mapping[str, DataFrame], time_zone: str) -> DataFrame:
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 F.lit(isinstance(f.dataType, (T.StringType, T.BooleanType))).alias("categorical"),
-                F.when(~_missing(f), _as_text(f, F.col(f"`{f.name}`"), time_zone)).alias("value"),
+                F.when(~_missing(f), _exact_text(f, F.col(f"`{f.name}`"), time_zone)).alias("value"),
             )
             for f in df.schema.fields
         ]

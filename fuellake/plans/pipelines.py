@@ -67,11 +67,33 @@ def _written(store: TableStore, names: list[str]) -> DataFrame:
     return out
 
 
+def _build_of(model: FuelModel) -> str:
+    """What a build depends on: the batch of each source and the settings."""
+    batches = sorted((name, b.batch_id, str(b.loaded_at)) for name, b in model.batches.items())
+    return repr((batches, model.settings))
+
+
+def _note_build(store: TableStore, stage: str, build: str) -> None:
+    store.publish(f"{stage}_complete", store.spark.createDataFrame([(build,)], "build string"))
+
+
+def _is_built(model: FuelModel, store: TableStore, stage: str) -> bool:
+    """Has the stage been written to its end, from the same batches and settings?"""
+    noted = f"{stage}_complete"
+    return store.exists(noted) and store.read(noted).first()["build"] == _build_of(model)
+
+
 def silver_build(model: FuelModel, store: TableStore) -> DataFrame:
-    """Write the references, the four typed tables, the rejects and the locality match audit."""
+    """Write the references, the four typed tables, the rejects and the locality match audit.
+
+    Each table is read back before the next uses it. A record of the batches and
+    settings, written last, lets later stages tell whether the tables are theirs.
+    """
+    _note_build(store, "silver", "")
     for name in SILVER_TABLES:
         store.publish(name, getattr(model, name))
-    model.use_published(store, list(SILVER_TABLES))
+        model.use_published(store, [name])
+    _note_build(store, "silver", _build_of(model))
     return _written(store, list(SILVER_TABLES))
 
 
@@ -81,14 +103,16 @@ def gold_rebuild(model: FuelModel, store: TableStore) -> DataFrame:
     Each table is written and read back before the next uses it, in
     dependency order, so no plan spans more than one stage.
     """
-    if not all(store.exists(n) for n in SILVER_TABLES):
+    if not _is_built(model, store, "silver"):
         silver_build(model, store)
+    _note_build(store, "gold", "")
     model.use_published(store, list(SILVER_TABLES))
     for name in GOLD_TABLES:
         store.publish(name, getattr(model, name))
         model.use_published(store, [name])
     store.publish("dim_calendar", model.dim_calendar())
     store.publish("stage_counts", model.stage_counts())
+    _note_build(store, "gold", _build_of(model))
     return _written(store, ["dim_calendar", *GOLD_TABLES, "stage_counts"])
 
 
@@ -101,7 +125,7 @@ def quality_run(model: FuelModel, store: TableStore) -> DataFrame:
 
     Returns the summary by status.
     """
-    if not all(store.exists(n) for n in GOLD_TABLES):
+    if not _is_built(model, store, "gold"):
         gold_rebuild(model, store)
     model.use_published(store, list(SILVER_TABLES) + list(GOLD_TABLES))
     results = store.publish("quality_rule_results", model.rule_results())

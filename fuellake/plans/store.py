@@ -31,10 +31,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def default_lake_root(spark: SparkSession, source_folder: str) -> str:
     """A lake root in the shared folder, one per source folder."""
-    tag = hashlib.sha256(os.path.abspath(source_folder).encode()).hexdigest()[:12]
+    source = source_folder if "://" in source_folder else os.path.abspath(source_folder)
+    tag = hashlib.sha256(source.encode()).hexdigest()[:12]
     return f"{shared_folder(spark).rstrip('/')}/fuellake/{tag}"
 
 
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder in any file system, or None if there is none."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(at) if files.exists(at) else None
+
+
 class TableStore:
     """Publishes DataFrames as Parquet tables under one root."""
 
@@ -59,12 +67,20 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Write ``df`` in place of the partitions that it has rows of; others stay."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(self.path(name))
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
+        """The table with partition columns as text, so that a batch id of digits stays as it is."""
+        setting = "spark.sql.sources.partitionColumnTypeInference.enabled"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "false")
+        try:
+            return self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
+        finally:
+            self.spark.conf.set(setting, before)
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(jsc.hadoopConfiguration())
-        return fs.exists(path)
+        return file_status(self.spark, self.path(name)) is not None

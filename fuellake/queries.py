@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fuellake.config import Settings
 from fuellake.plans import pipelines
 from fuellake.plans.model import FuelModel
-from fuellake.plans.store import TableStore, configured_shared_folder, default_lake_root
+from fuellake.plans.store import TableStore, configured_shared_folder, default_lake_root, file_status
 from fuellake.sources import bronze, landing
 from fuellake.sources.tables import RawTables
 from fuellake.streaming import prices as price_streams
@@ -413,7 +413,14 @@ def batch_select(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- streams ----------------------------------------------------------------------
 def _stream_folder(spark: SparkSession, folder: str, name: str) -> str:
-    return f"{default_lake_root(spark, folder)}/streams/{name}"
+    """Where a stream over the price table keeps its progress and output.
+
+    A folder of files grows, and its stream goes on. A single file can only be
+    replaced: another size or time makes it a new source, read from the start.
+    """
+    status = file_status(spark, f"{folder.rstrip('/')}/fuel_prices.parquet")
+    source = f"-{status.getLen()}-{status.getModificationTime()}" if status and status.isFile() else ""
+    return f"{default_lake_root(spark, folder)}/streams/{name}{source}"
 
 
 def price_file_stream(spark: SparkSession, folder: str) -> DataFrame:

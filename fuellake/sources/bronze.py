@@ -63,10 +63,11 @@ def _rows_of(stream, encoding: str, delimiter: str, has_bom: bool) -> Iterator[l
     text = io.TextIOWrapper(stream, encoding=encoding, newline="")
     if has_bom:
         text.read(1)
+    csv.field_size_limit(1 << 31)
     reader = csv.reader(text, delimiter=delimiter, quotechar='"', doublequote=True)
     next(reader, None)
     for fields in reader:
-        if any(f.strip() for f in fields):
+        if len(fields) > 1 or "".join(fields).strip():  # only a blank line is no row
             yield [f if f != "" else None for f in fields]
 
 
@@ -188,7 +189,8 @@ def bronze_ingest(
         ledger = ledger.unionByName(p)
     ledger_rows = ledger.collect()
     ledger_df = spark.createDataFrame(ledger_rows, ledger.schema)
-    store.append(LEDGER, ledger_df)
+    # A batch that is loaded again replaces its ledger rows.
+    store.replace_partitions(LEDGER, ledger_df, ["batch_id"])
     return ledger_df
 
 

@@ -16,6 +16,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuellake.plans.store import file_status
+
 SOURCE_TABLES = ("fuel_prices", "seller_volumes", "locality_sales", "outlet_registry")
 CONFIG_TABLES = ("product_map", "company_groups", "attribute_dictionary")
 FILE_TABLES = ("landing_files", "expected_inputs")
@@ -108,8 +110,8 @@ class RawTables:
         if name.startswith("_") or name not in ALL_TABLES:
             raise AttributeError(name)
         if name not in self._frames:
-            path = os.path.join(self._folder or "", f"{name}.parquet")
-            present = self._folder is not None and (os.path.exists(path) or "://" in self._folder)
+            path = f"{(self._folder or '').rstrip('/')}/{name}.parquet"
+            present = self._folder is not None and file_status(self._spark, path) is not None
             self._frames[name] = read_table(self._spark, self._folder, name) if present else None
         return self._frames[name]
 

@@ -60,7 +60,7 @@ def test_two_batches_new_column_and_rerun(spark):
     with pytest.raises(ValueError):
         choose_batch(sales, "locality_sales", "b9")
     ledger_rows = store.read(bronze.LEDGER).count()
-    assert ledger_rows == 6
+    assert ledger_rows == 4  # loading a batch again replaces its rows
 
 
 def test_unverified_input_stops_the_load(spark):
