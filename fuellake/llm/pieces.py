@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuellake.llm.common import ROW, with_row, written
+from fuellake.llm.common import ROW, shuffle_partitions, with_row, written
 
 SPACE = "▁"
 # A word with the space before it, or white space of another kind. The sign that
@@ -28,6 +28,8 @@ SPACE = "▁"
 WORDS = re.compile(r" ?[^\s▁]+|\s|▁")
 # Words in the table that every task holds.
 FREQUENT_WORDS = 200_000
+# Words segmented by one task; each has some dozens of edges in memory.
+WORDS_PER_PARTITION = 20_000
 # Words that a task counts before it hands the counts on.
 COUNTED_AT_ONCE = 150_000
 # Characters of a word that are segmented together. Longer words are cut, so that
@@ -91,7 +93,8 @@ def segment_words(words: DataFrame, pieces: DataFrame, of_bytes: list[int]) -> D
     table = F.broadcast(pieces.groupBy("piece").agg(F.min(F.struct("cost", "id")).alias("p")))
     marked = F.when(F.col("word") == SPACE, "").otherwise(F.regexp_replace("word", "^ ", SPACE))
     # Dealt by word once: the edges stay where their word is, and are gathered there.
-    starts = words.repartition("word").select("*", marked.alias("marked")).selectExpr(
+    parts = max(shuffle_partitions(words.sparkSession), words.count() // WORDS_PER_PARTITION + 1)
+    starts = words.repartition(parts, "word").select("*", marked.alias("marked")).selectExpr(
         "word", "n", "marked", "explode_outer(if(marked = '', array(), sequence(1, length(marked)))) AS start"
     )
     substrings = starts.selectExpr(
