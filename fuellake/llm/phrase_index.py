@@ -149,9 +149,9 @@ def proximity_matches(docs: DataFrame, items: DataFrame, terms: int = 3, span: i
         .selectExpr(
             ROW,
             "item",
-            f"""filter(p, a -> size(array_distinct(transform(
+            f"""get(filter(p, a -> size(array_distinct(transform(
                 filter(p, b -> b.position >= a.position AND b.position < a.position + {span}), b -> b.term_no
-            ))) = {terms})[0].position AS start""",
+            ))) = {terms}), 0).position AS start""",
         )
         .where("start IS NOT NULL")
     )
