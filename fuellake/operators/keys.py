@@ -3,8 +3,8 @@
 Duplicate flags and survivors are computed with a partially aggregated
 ``groupBy`` on the key, joined back to the rows. Unlike a window over the
 key, this never sorts a hot key inside one task: map-side combining shrinks
-every key to one row per task before the shuffle, and adaptive execution can
-split a skewed partition of the join back.
+every key to one row per task before the shuffle. In the join back, the rows of
+a hot key still meet in one task.
 """
 
 from __future__ import annotations
