@@ -230,12 +230,15 @@ def top_sellers_year(seller_rows: DataFrame, k: int = 10) -> DataFrame:
     return top_companies(seller_rows, ["year", "state", "product"], k)
 
 
-def group_share(seller_rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Annual volume and share of chosen company groups against all positive sellers."""
+def group_share(seller_rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Annual volume and share of chosen company groups against all positive sellers.
+
+    ``groups`` has the chosen values of ``company_group``.
+    """
     annual = ["year", "state", "product"]
     volumes = _positive_company_volumes(seller_rows, annual)
     totals = volumes.withColumn("_total", F.sum("volume").over(Window.partitionBy(*annual)))
-    return totals.where(F.col("company_group").isin(list(groups))).select(
+    return totals.join(groups, "company_group", "left_semi").select(
         *annual,
         "company",
         "company_group",

@@ -8,6 +8,8 @@ which returns one aggregated row per table to the driver.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Mapping
 from datetime import datetime
 from functools import cached_property
 
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuellake.config import Settings
-from fuellake.operators import conform, dimensions, market, marts, prices, references
+from fuellake.operators import conform, dimensions, gaps, market, marts, prices, references
 from fuellake.operators import profile, quality, reports
 from fuellake.operators.audit import locality_match_audit
 from fuellake.plans.store import TableStore
@@ -52,19 +54,24 @@ class FuelModel:
         raw: RawTables,
         settings: Settings | None = None,
         stage_store: TableStore | None = None,
+        batches: Mapping[str, Batch] | None = None,
     ):
         """``stage_store``, when given, receives the typed price table on first use.
 
         The typed price table feeds every price statistic through several
         branches (counts, quantiles, fences); writing it once and reading it
         back parses the raw survey once instead of once per branch, and later
-        stages restart from the files after a lost executor.
+        stages restart from the files after a lost executor. Models of the same
+        files, batches and settings share one written table.
+
+        ``batches`` fixes the batch of raw tables; one without rows then counts
+        as empty instead of failing.
         """
         self.spark = spark
         self.raw = raw
         self.settings = settings or Settings()
         self.stage_store = stage_store
-        self._batches: dict[str, Batch] = {}
+        self._batches: dict[str, Batch] = dict(batches or {})
 
     # -- batches -----------------------------------------------------------
     @property
@@ -159,7 +166,14 @@ class FuelModel:
         )
         if self.stage_store is None:
             return typed
-        return self.stage_store.publish("silver_prices", typed)
+        reads = ("fuel_prices", "locality_sales", "product_map")
+        build = (
+            self.raw.identity(reads),
+            [(b.batch_id, str(b.loaded_at)) for b in (self.batch(n) for n in reads[:2])],
+            self._years,
+        )
+        tag = hashlib.sha256(repr(build).encode()).hexdigest()[:16]
+        return self.stage_store.publish_once(f"silver_prices-{tag}", typed)
 
     @cached_property
     def silver_seller_volumes(self) -> DataFrame:
@@ -312,8 +326,10 @@ class FuelModel:
     def group_share(self) -> DataFrame:
         groups = self.settings.company_groups
         if groups is None:
-            groups = [r["company_group"] for r in self.ref_company_group.select("company_group").distinct().collect()]
-        return market.group_share(self.seller_volume, groups)
+            chosen = self.ref_company_group.select("company_group").distinct()
+        else:
+            chosen = self.spark.createDataFrame([(g,) for g in groups], "company_group string")
+        return market.group_share(self.seller_volume, chosen)
 
     def concentration_year(self) -> DataFrame:
         s = self.settings
@@ -355,6 +371,18 @@ class FuelModel:
     def brand_price_gap(self) -> DataFrame:
         return prices.brand_price_gap(self.silver_prices)
 
+    # -- gaps between sources and maps -------------------------------------
+    def mapping_gaps(self) -> DataFrame:
+        return gaps.mapping_gaps(
+            self.silver_prices, self.silver_locality_sales, self.silver_seller_volumes, self.ref_company_group
+        )
+
+    def locality_match_candidates(self) -> DataFrame:
+        return gaps.locality_match_candidates(self.locality_match_audit, self.dim_locality)
+
+    def survey_registry_check(self) -> DataFrame:
+        return gaps.survey_registry_check(self.silver_prices, self.silver_outlets)
+
     # -- quality -----------------------------------------------------------
     def price_rules(self) -> DataFrame:
         return quality.price_rules(self.silver_prices, self.price_outliers, self.run_at)

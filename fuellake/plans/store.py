@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +62,20 @@ class TableStore:
         writer.parquet(self.path(name))
         return self.read(name)
 
+    def publish_once(self, name: str, df: DataFrame) -> DataFrame:
+        """The table ``name`` as some job has written it to its end, or else written now.
+
+        Each writer has its own folder, complete once Spark's success marker is in
+        it. Writers that run side by side or stop half way don't disturb each other.
+        """
+        at = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/*/_SUCCESS")
+        files = at.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        done = sorted(str(s.getPath().getParent()) for s in files.globStatus(at) or [])
+        if not done:
+            done = [f"{self.path(name)}/{uuid.uuid4().hex}"]
+            df.write.parquet(done[0])
+        return self.spark.read.parquet(done[0])
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
         if partition_by:

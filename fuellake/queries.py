@@ -2,25 +2,27 @@
 
 The folder holds one Parquet table per raw source (``fuel_prices``,
 ``seller_volumes``, ``locality_sales``, ``outlet_registry``), the hand-kept
-mappings (``product_map``, ``company_groups``, ``attribute_dictionary``) and
-the landed files (``landing_files``, ``expected_inputs``). Every job rebuilds
-what it needs from those tables with the default settings: the latest batch
-of each source and the years 2022-2024.
+mappings (``product_map``, ``company_groups``, ``attribute_dictionary``), the
+landed files (``landing_files``, ``expected_inputs``) and the ``load_ledger``.
+Every job rebuilds what it needs from those tables with the default settings:
+the latest batch of each source and the years 2022-2024.
 """
 
 from __future__ import annotations
 
-import uuid
+import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuellake.config import Settings
-from fuellake.plans import pipelines
+from fuellake.operators import deliveries
+from fuellake.plans import pipelines, vintages
 from fuellake.plans.model import FuelModel
 from fuellake.plans.store import TableStore, configured_shared_folder, default_lake_root, file_status
-from fuellake.sources import bronze, landing
-from fuellake.sources.tables import RawTables
+from fuellake.sources import bronze, headers, landing
+from fuellake.sources.tables import SOURCE_TABLES, RawTables
 from fuellake.streaming import prices as price_streams
 
 # Year and product of the one-year state comparisons (highest and lowest
@@ -35,19 +37,23 @@ def model(spark: SparkSession, folder: str, settings: Settings | None = None) ->
     return FuelModel(spark, RawTables.from_folder(spark, folder), settings)
 
 
+def typed_store(spark: SparkSession, folder: str) -> TableStore:
+    """Where models of the tables in ``folder`` share their typed price tables."""
+    return TableStore(spark, f"{default_lake_root(spark, folder)}/typed")
+
+
 def staged_model(spark: SparkSession, folder: str, settings: Settings | None = None) -> FuelModel:
-    """A model that writes the typed price table once, in a fresh run folder, and reads it back.
+    """A model that reads the typed price table from files, written by the first job that needs it.
 
     Used by jobs whose plan reads the typed prices through several branches
     (counts, quantiles, fences, marts): the raw survey is then parsed,
-    mapped and de-duplicated once per job instead of once per branch.
+    mapped and de-duplicated once per delivery instead of once per branch and job.
     Without a configured shared folder there is nowhere safe to write, so
     the model stays lazy and gives the same rows.
     """
     if not configured_shared_folder(spark):
         return model(spark, folder, settings)
-    run = TableStore(spark, f"{default_lake_root(spark, folder)}/runs/{uuid.uuid4().hex}")
-    return FuelModel(spark, RawTables.from_folder(spark, folder), settings, stage_store=run)
+    return FuelModel(spark, RawTables.from_folder(spark, folder), settings, typed_store(spark, folder))
 
 
 # -- references and typed tables ------------------------------------------------
@@ -411,6 +417,72 @@ def batch_select(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.batch_select({n: raw.table(n) for n in names})
 
 
+def landed_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods and years that each landed CSV file or archive member covers."""
+    raw = RawTables.from_folder(spark, folder)
+    return landing.landed_periods(raw.table("expected_inputs"), raw.table("landing_files"))
+
+
+def column_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """The column of each landed header that supplies each conformed field; refused files are written."""
+    tables = store(spark, folder)
+    found = tables.publish("column_aliases", headers.column_aliases(header_normalize(spark, folder)))
+    tables.publish("refused_files", headers.refused_files(found))
+    return found
+
+
+# -- deliveries -------------------------------------------------------------------
+def market_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """State-month market figures of every loaded batch, and what each delivery revised."""
+    shared = typed_store(spark, folder)
+    return vintages.market_vintages(
+        spark, RawTables.from_folder(spark, folder), store(spark, folder), typed_prices=shared
+    )
+
+
+def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows kept, added and removed per source file by the latest delivery; the changed rows are written."""
+    raw, tables = RawTables.from_folder(spark, folder), store(spark, folder)
+    counts = []
+    for name in SOURCE_TABLES:
+        compared = deliveries.compared_rows(raw.table(name))
+        tables.publish(f"changed_{name}", deliveries.changed_rows(compared), ["change"])
+        counts.append(deliveries.delivery_changes(compared, name))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every load in the ledger against the raw rows present, and the batch to rebuild from.
+
+    The chosen batch's ledger rows are written as the load dimension. A raw table
+    in which that batch has no rows is logged as an error.
+    """
+    raw, tables = RawTables.from_folder(spark, folder), store(spark, folder)
+    ledger = raw.table("load_ledger")
+    audit = tables.publish("load_audit", deliveries.load_audit(ledger, {n: raw.table(n) for n in SOURCE_TABLES}))
+    chosen = deliveries.logged_batch(ledger)
+    tables.publish("dim_load", ledger.where(F.col("batch_id") == F.lit(chosen)).distinct())
+    lacking = deliveries.tables_without_rows(audit)
+    if lacking:
+        logging.getLogger(__name__).error("batch %s has no rows in %s", chosen, ", ".join(lacking))
+    return audit
+
+
+def mapping_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Product labels and sellers that the hand-kept maps don't cover."""
+    return staged_model(spark, folder).mapping_gaps()
+
+
+def locality_match_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest locality name for each surveyed name that matched none."""
+    return staged_model(spark, folder).locality_match_candidates()
+
+
+def survey_registry_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations of the survey against the registry, and whether their brands agree."""
+    return staged_model(spark, folder).survey_registry_check()
+
+
 # -- streams ----------------------------------------------------------------------
 def _stream_folder(spark: SparkSession, folder: str, name: str) -> str:
     """Where a stream over the price table keeps its progress and output.

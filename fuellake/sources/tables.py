@@ -9,10 +9,13 @@ retries because it comes from the file, not from execution order.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from fuellake.plans.store import file_status
 
 SOURCE_TABLES = ("fuel_prices", "seller_volumes", "locality_sales", "outlet_registry")
 CONFIG_TABLES = ("product_map", "company_groups", "attribute_dictionary")
-FILE_TABLES = ("landing_files", "expected_inputs")
+FILE_TABLES = ("landing_files", "expected_inputs", "load_ledger")
 ALL_TABLES = SOURCE_TABLES + CONFIG_TABLES + FILE_TABLES
 
 # Columns each raw source must deliver, and columns it may lack (read as null).
@@ -79,7 +82,7 @@ def with_row_identity(df: DataFrame) -> DataFrame:
             F.col("_metadata.file_path").alias(ROW_FILE),
             F.col("_metadata.row_index").alias(ROW_INDEX),
         )
-    except Exception:
+    except AnalysisException:
         return df.select(
             "*",
             F.lit("").alias(ROW_FILE),
@@ -115,6 +118,18 @@ class RawTables:
             self._frames[name] = read_table(self._spark, self._folder, name) if present else None
         return self._frames[name]
 
+    def identity(self, names: Sequence[str]) -> str:
+        """A hash of the files behind the named tables; it changes when a file is added or replaced."""
+        found = hashlib.sha256()
+        for name in names:
+            for file in sorted(self.table(name).inputFiles()):
+                found.update(f"{name} {file}\n".encode())
+            # Part files have fresh names; a table in a single file is replaced under its old name.
+            status = self._folder and file_status(self._spark, f"{self._folder.rstrip('/')}/{name}.parquet")
+            if status:
+                found.update(f"{status.getLen()} {status.getModificationTime()}\n".encode())
+        return found.hexdigest()
+
     def table(self, name: str) -> DataFrame:
         df = getattr(self, name)
         if df is None:

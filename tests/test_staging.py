@@ -1,8 +1,9 @@
-"""Writing the typed price table once per job changes no result."""
+"""The typed price table is written once for all jobs over the same files, and changes no result."""
 
 from __future__ import annotations
 
 from fuellake import queries as q
+from fuellake.plans.store import TableStore
 
 
 def test_staged_model_gives_the_rows_of_the_lazy_model(spark, tiny):
@@ -16,11 +17,25 @@ def test_staged_model_gives_the_rows_of_the_lazy_model(spark, tiny):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_each_staged_model_writes_its_own_run_folder(spark, tiny):
-    first = q.staged_model(spark, tiny)
-    second = q.staged_model(spark, tiny)
-    assert first.stage_store.root != second.stage_store.root
-    kept = first.silver_prices
-    second.silver_prices.count()
-    # The first job's result still reads its own files after a second run.
-    assert kept.count() == second.silver_prices.count()
+def test_a_second_job_writes_no_new_typed_table(spark, tiny):
+    first = q.staged_model(spark, tiny).silver_prices
+    second = q.staged_model(spark, tiny).silver_prices
+    assert first.inputFiles() and sorted(first.inputFiles()) == sorted(second.inputFiles())
+
+
+def test_replaced_input_or_another_batch_gets_its_own_typed_table(spark, tiny, tmp_path):
+    for name in ("fuel_prices", "locality_sales", "product_map"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = q.staged_model(spark, str(tmp_path)).silver_prices
+    rows = before.count()
+    spark.read.parquet(f"{tiny}/fuel_prices.parquet").write.mode("append").parquet(f"{tmp_path}/fuel_prices.parquet")
+    assert q.staged_model(spark, str(tmp_path)).silver_prices.count() == 2 * rows
+    assert before.count() == rows
+
+
+def test_a_table_that_was_not_written_to_its_end_is_not_reused(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    spark.range(3).write.parquet(f"{tmp_path}/t/stopped")
+    (tmp_path / "t" / "stopped" / "_SUCCESS").unlink()
+    assert store.publish_once("t", spark.range(5)).count() == 5
+    assert store.publish_once("t", spark.range(9)).count() == 5
