@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from fuellake.llm.common import ROW, shuffle_partitions, with_row, written
 
 SPACE = "▁"
-# A word with the space before it, or white space of another kind. The sign that
-# stands for a space parts words too: as ordinary text it is written in bytes.
-WORDS = re.compile(r" ?[^\s▁]+|\s|▁")
+# A run of letters, of digits or of other signs with the space before it, or white
+# space of another kind. Only pieces for runs of white space cross such a border, so
+# a word has the same pieces whatever sign follows it, and is segmented once. The sign that stands for a space parts words too: as
+# ordinary text it is written in bytes.
+WORDS = re.compile(r" ?[^\W\d_²]+| ?\d+| ?(?:[^\w\s▁]|[_²])+|\s|▁")
 # Words in the table that every task holds.
 FREQUENT_WORDS = 200_000
 # Words segmented by one task; each has some dozens of edges in memory.
@@ -109,31 +111,31 @@ def segment_words(words: DataFrame, pieces: DataFrame, of_bytes: list[int]) -> D
         i -> {literal}[cast(conv(hex(substring(encode(plain, 'UTF-8'), i, 1)), 16, 10) AS int)])"""
     lattice = (
         edges.withColumn("plain", F.when(F.col("p").isNull(), F.coalesce(F.replace("piece", F.lit(SPACE), F.lit(" ")), "word")))
-        .withColumn("ids", F.expr(f"if(p IS NULL, {in_bytes}, array(p.id))"))
+        .withColumn("bytes", F.expr(f"if(p IS NULL, {in_bytes}, NULL)"))
         .selectExpr(
             "word",
             "n",
             f"""struct(coalesce(start + size - 1, 1) AS end, coalesce(start - 1, 0) AS start,
-                coalesce(p.cost, {BYTE_COST}D * size(ids)) AS cost, ids) AS edge""",
+                coalesce(p.cost, {BYTE_COST}D * size(bytes)) AS cost, p.id AS id, bytes) AS edge""",
         )
         .groupBy("word")
-        .agg(F.max("n").alias("n"), F.array_sort(F.collect_list("edge")).alias("edges"))
+        .agg(F.max("n").alias("n"), F.sort_array(F.collect_list("edge")).alias("edges"))
     )
     # The fold keeps the best cost, last edge and its start for each place reached; edges come by their end.
     best = """aggregate(
         edges,
-        array(struct(0D AS cost, 0 AS start, cast(array() AS array<int>) AS ids)),
+        array(struct(0D AS cost, 0 AS start, cast(NULL AS int) AS id, cast(NULL AS array<int>) AS bytes)),
         (reached, e) -> CASE
             WHEN size(reached) <= e.end
-                THEN concat(reached, array(struct(reached[e.start].cost + e.cost AS cost, e.start AS start, e.ids AS ids)))
+                THEN concat(reached, array(struct(reached[e.start].cost + e.cost AS cost, e.start AS start, e.id AS id, e.bytes AS bytes)))
             WHEN reached[e.start].cost + e.cost < reached[e.end].cost
-                THEN concat(slice(reached, 1, e.end), array(struct(reached[e.start].cost + e.cost AS cost, e.start AS start, e.ids AS ids)))
+                THEN concat(slice(reached, 1, e.end), array(struct(reached[e.start].cost + e.cost AS cost, e.start AS start, e.id AS id, e.bytes AS bytes)))
             ELSE reached END)"""
     # Walk back from the end of the word along the kept edges.
     back = """aggregate(
         reverse(sequence(1, size(best) - 1)),
         struct(size(best) - 1 AS at, cast(array() AS array<int>) AS ids),
-        (w, i) -> if(i = w.at, struct(best[i].start AS at, concat(best[i].ids, w.ids) AS ids), w),
+        (w, i) -> if(i = w.at, struct(best[i].start AS at, concat(coalesce(best[i].bytes, array(best[i].id)), w.ids) AS ids), w),
         w -> w.ids)"""
     return lattice.selectExpr("word", "n", f"{best} AS best").selectExpr("word", "n", f"{back} AS ids")
 

@@ -55,6 +55,13 @@ def test_cheapest_segmentation(spark):
         assert got == pytest.approx(least(row["word"].replace(" ", "▁")))
 
 
+def test_only_pieces_with_white_space_cross_words(spark):
+    table, _ = pieces.piece_table(spark, MODEL)
+    plain = [r["piece"].replace(pieces.SPACE, " ") for r in table.collect()]
+    crossing = [p for p in plain if len(pieces.cut_words(p)) > 1]
+    assert all(p[1:].strip() != p[1:] or not p.strip() for p in crossing)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, ids string")
     assert pieces.encode_documents(docs, MODEL).where(F.col("ids").isNotNull()).count() == 0
