@@ -169,7 +169,7 @@ def lake_refresh(
 
 
 def audit_reports(model: FuelModel, store: TableStore | None = None) -> DataFrame:
-    """Audit listings of one rebuild as lines: batches, stage counts, failed rules, catalog gaps.
+    """Audit listings of one rebuild as lines: loads, batches, stage counts, failed rules, catalog gaps.
 
     Each line names its report, an ordering position, the item and a detail.
     """
@@ -200,4 +200,12 @@ def audit_reports(model: FuelModel, store: TableStore | None = None) -> DataFram
         F.col("data_type").alias("detail"),
     )
     lines = batch_lines.unionByName(stages).unionByName(rules).unionByName(catalog)
+    ledger = model.raw.load_ledger
+    if ledger is not None:
+        loads = ledger.distinct().select(
+            F.lit("load_ledger").alias("report"),
+            F.concat_ws(" ", "batch_id", "table_name", "source_file").alias("item"),
+            F.concat_ws(" ", F.col("row_count").cast("string"), F.col("loaded_at").cast("string")).alias("detail"),
+        )
+        lines = lines.unionByName(loads)
     return lines.orderBy("report", "item")

@@ -549,5 +549,5 @@ def lake_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit listings of the latest rebuild: batches, stage counts, failed rules, catalog gaps."""
-    return pipelines.audit_reports(model(spark, folder))
+    """Audit listings of the latest rebuild: loads, batches, stage counts, failed rules, catalog gaps."""
+    return pipelines.audit_reports(staged_model(spark, folder))
