@@ -26,6 +26,9 @@ LEAST_CONTEXTS = 8
 # Lengths of the word beginnings that may become entries.
 BEGINNINGS = (4, 5, 6)
 
+# Texts whose characters all lie below this code are folded by array lookup, others letter by letter.
+COMMON_CODES = 0x2600
+
 # Cyrillic and Greek letters and the Latin letters they look like.
 LOOKALIKES = dict(
     zip("абвгдеєзікмнорстухѕјԁԛԝьαβγεζηικνορτυχω", "a6brdee3ikmhopctyxsjdqwbabyeznikvoptuxw", strict=True)
@@ -59,8 +62,11 @@ class Matcher:
 
     def __init__(self, lexicon: Lexicon):
         import ahocorasick
+        import numpy as np
 
         self.folding, self.automaton = Folding(), ahocorasick.Automaton()
+        # The same table as an array, 0 where a sign is dropped: folds a text at once.
+        self.letters = np.array([ord(self.folding[c] or "\0") for c in range(COMMON_CODES)], "<u4")
         for entry, weight in lexicon.weights.items():
             self.automaton.add_word(entry, (len(entry), weight))
         for phrase in lexicon.exceptions:
@@ -69,7 +75,13 @@ class Matcher:
             self.automaton.make_automaton()
 
     def words(self, text: str | None) -> list[str]:
-        return (text or "").translate(self.folding).split()
+        import numpy as np
+
+        codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
+        if codes.max(initial=0) >= COMMON_CODES:
+            return text.translate(self.folding).split()
+        folded = self.letters[codes]
+        return folded[folded > 0].tobytes().decode("utf-32-le").split()
 
     def weigh(self, text: str | None) -> tuple[float, int]:
         """Summed weight of the entries found, and the number of words."""
