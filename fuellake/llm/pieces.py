@@ -39,6 +39,12 @@ COUNTED_AT_ONCE = 150_000
 LONGEST_WORD = 64
 # Cost of a byte piece, above that of any ordinary piece.
 BYTE_COST = 15.0
+# Costs are summed in whole units, so that sums are exact and ties are real.
+COST_UNITS = 1_000_000
+# Bits of a place in a word, of an edge's cost and of a piece id.
+PLACE_BITS, COST_BITS, ID_BITS = 7, 26, 20
+# Stands for a letter without a piece.
+NO_PIECE = 2**ID_BITS - 1
 
 
 def piece_table(spark: SparkSession, model_file: str) -> tuple[DataFrame, list[int]]:
@@ -89,55 +95,65 @@ def distinct_words(docs: DataFrame) -> DataFrame:
 
 
 def segment_words(words: DataFrame, pieces: DataFrame, of_bytes: list[int]) -> DataFrame:
-    """Add ``ids``, the cheapest segmentation, to every distinct ``word``."""
+    """Add ``ids``, the cheapest segmentation, to every distinct ``word``.
+
+    An edge is one long: its end in the word, start, cost and piece, from the
+    highest bits down. So is the best way to each place: cost, start and piece.
+    Both then sort and compare as numbers; equal costs fall to the earlier start.
+    """
     longest = pieces.agg(F.max(F.length("piece"))).first()[0] or 1
     # The vocabulary's size is fixed by its file.
-    table = F.broadcast(pieces.groupBy("piece").agg(F.min(F.struct("cost", "id")).alias("p")))
+    table = F.broadcast(
+        pieces.groupBy("piece")
+        .agg(F.min(F.struct("cost", "id")).alias("p"))
+        .selectExpr("piece", f"shiftleft(cast(round(p.cost * {COST_UNITS}) AS long), {ID_BITS}) + p.id AS priced")
+    )
     marked = F.when(F.col("word") == SPACE, "").otherwise(F.regexp_replace("word", "^ ", SPACE))
     # Dealt by word once: the edges stay where their word is, and are gathered there.
     parts = max(shuffle_partitions(words.sparkSession), words.count() // WORDS_PER_PARTITION + 1)
-    starts = words.repartition(parts, "word").select("*", marked.alias("marked")).selectExpr(
-        "word", "n", "marked", "explode_outer(if(marked = '', array(), sequence(1, length(marked)))) AS start"
+    starts = words.repartition(parts, "word").select("word", "n", marked.alias("marked")).selectExpr(
+        "*", "explode_outer(if(marked = '', array(), sequence(1, length(marked)))) AS start"
     )
     substrings = starts.selectExpr(
-        "word", "n", "start", f"explode_outer(sequence(1, least({longest}, length(marked) - start + 1))) AS size",
-        "marked",
+        "*", f"explode_outer(sequence(1, least({longest}, length(marked) - start + 1))) AS size"
     ).selectExpr("word", "n", "start", "size", "substring(marked, start, size) AS piece")
     # Single characters stay without a piece as well: they become bytes.
-    edges = substrings.join(table, "piece", "left").where("p IS NOT NULL OR size = 1 OR size IS NULL")
-    literal = "array(" + ", ".join(map(str, of_bytes)) + ")"
-    in_bytes = f"""transform(
-        sequence(1, octet_length(plain)),
-        i -> {literal}[cast(conv(hex(substring(encode(plain, 'UTF-8'), i, 1)), 16, 10) AS int)])"""
+    edges = substrings.join(table, "piece", "left").where("priced IS NOT NULL OR size = 1 OR size IS NULL")
+    in_bytes = f"shiftleft(cast({BYTE_COST * COST_UNITS} * octet_length(replace(piece, '{SPACE}', ' ')) AS long), {ID_BITS}) + {NO_PIECE}"
+    place = f"shiftleft(cast(start + size - 1 AS long), {PLACE_BITS}) + start - 1"
     lattice = (
-        edges.withColumn("plain", F.when(F.col("p").isNull(), F.coalesce(F.replace("piece", F.lit(SPACE), F.lit(" ")), "word")))
-        .withColumn("bytes", F.expr(f"if(p IS NULL, {in_bytes}, NULL)"))
-        .selectExpr(
-            "word",
-            "n",
-            f"""struct(coalesce(start + size - 1, 1) AS end, coalesce(start - 1, 0) AS start,
-                coalesce(p.cost, {BYTE_COST}D * size(bytes)) AS cost, p.id AS id, bytes) AS edge""",
-        )
+        edges.selectExpr("word", "n", f"shiftleft({place}, {COST_BITS + ID_BITS}) + coalesce(priced, {in_bytes}) AS edge")
         .groupBy("word")
         .agg(F.max("n").alias("n"), F.sort_array(F.collect_list("edge")).alias("edges"))
     )
-    # The fold keeps the best cost, last edge and its start for each place reached; edges come by their end.
-    best = """aggregate(
-        edges,
-        array(struct(0D AS cost, 0 AS start, cast(NULL AS int) AS id, cast(NULL AS array<int>) AS bytes)),
-        (reached, e) -> CASE
-            WHEN size(reached) <= e.end
-                THEN concat(reached, array(struct(reached[e.start].cost + e.cost AS cost, e.start AS start, e.id AS id, e.bytes AS bytes)))
-            WHEN reached[e.start].cost + e.cost < reached[e.end].cost
-                THEN concat(slice(reached, 1, e.end), array(struct(reached[e.start].cost + e.cost AS cost, e.start AS start, e.id AS id, e.bytes AS bytes)))
-            ELSE reached END)"""
-    # Walk back from the end of the word along the kept edges.
-    back = """aggregate(
-        reverse(sequence(1, size(best) - 1)),
+    # Edges come by their end, so each either reaches the next place or competes for the last one.
+    end = f"shiftright(e, {PLACE_BITS + COST_BITS + ID_BITS})"
+    start = f"cast(shiftright(e, {COST_BITS + ID_BITS}) & {2**PLACE_BITS - 1} AS int)"
+    cost = f"(shiftright(reached[{start}], {PLACE_BITS + ID_BITS}) + (shiftright(e, {ID_BITS}) & {2**COST_BITS - 1}))"
+    way = f"shiftleft(shiftleft({cost}, {PLACE_BITS}) + {start}, {ID_BITS}) + (e & {NO_PIECE})"
+    best = f"""aggregate(edges, array(0L), (reached, e) ->
+        if(size(reached) <= {end},
+            array_append(reached, {way}),
+            array_append(slice(reached, 1, size(reached) - 1), least(element_at(reached, -1), {way}))))"""
+    # Walk back from the end of the word along the kept edges; -i stands for the bytes of letter i.
+    back = f"""aggregate(
+        reverse(sequence(0, size(best) - 1)),
         struct(size(best) - 1 AS at, cast(array() AS array<int>) AS ids),
-        (w, i) -> if(i = w.at, struct(best[i].start AS at, concat(coalesce(best[i].bytes, array(best[i].id)), w.ids) AS ids), w),
-        w -> w.ids)"""
-    return lattice.selectExpr("word", "n", f"{best} AS best").selectExpr("word", "n", f"{back} AS ids")
+        (w, i) -> if(i = w.at AND i > 0,
+            struct(
+                cast(shiftright(best[i], {ID_BITS}) & {2**PLACE_BITS - 1} AS int) AS at,
+                array_append(w.ids, if(best[i] & {NO_PIECE} = {NO_PIECE}, -i, cast(best[i] & {NO_PIECE} AS int))) AS ids),
+            w),
+        w -> reverse(w.ids))"""
+    literal = "array(" + ", ".join(map(str, of_bytes)) + ")"
+    # The sign for a space, as a word of its own, has no edges and is written in bytes.
+    spelled = f"""flatten(transform(
+        if(word = '{SPACE}', array(-1), ids),
+        id -> if(id >= 0, array(id), transform(
+            sequence(1, octet_length(substring(word, -id, 1))),
+            k -> {literal}[cast(conv(hex(substring(encode(substring(word, -id, 1), 'UTF-8'), k, 1)), 16, 10) AS int)]))))"""
+    found = lattice.selectExpr("word", "n", f"{best} AS best").selectExpr("word", "n", f"{back} AS ids")
+    return found.selectExpr("word", "n", f"if(word = '{SPACE}' OR exists(ids, id -> id < 0), {spelled}, ids) AS ids")
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
@@ -161,8 +177,9 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     known = spark.sparkContext.broadcast({w: array("i", ids).tobytes() for w, ids in frequent})
 
     def rare_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = known.value
         for frame in frames:
-            found = [(row, w) for row, text in frame.itertuples(index=False) for w in set(cut_words(text)) if w not in known.value]
+            found = [(row, w) for row, text in frame.itertuples(index=False) for w in set(cut_words(text)).difference(held)]
             if found:
                 yield pd.DataFrame(found, columns=[ROW, "word"])
 
@@ -174,13 +191,14 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     def assemble(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         import numpy as np
 
+        held = known.value
         for texts, words, ids in parts:
             out = []
             for text, own_words, own_ids in zip(texts, words, ids, strict=True):
                 own = {}
                 if own_words is not None:
                     own = {w: i.astype("<i4").tobytes() for w, i in zip(own_words, own_ids, strict=True)}
-                found = [known.value.get(w) or own[w] for w in cut_words(text)]
+                found = [held.get(w) or own[w] for w in cut_words(text)]
                 out.append(np.frombuffer(b"".join(found), "<i4"))
             yield pd.Series(out, dtype=object)
 
