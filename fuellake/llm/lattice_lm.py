@@ -289,20 +289,25 @@ def score_documents(
         return F.col(name) / F.lit(float(max(totals[f"{name}_all"], 1)))
 
     def chance(k: int) -> Column:
-        """Probability of the word in a class: its own share, then the corpus's, then the pieces'."""
+        """Log10 probability of the word in a class: its own share, then the corpus's, then the pieces'.
+
+        The sum is taken in log space: a long word's pieces are too unlikely for a double.
+        """
         name = names[k]
         once, size = totals[f"{name}_once"], totals[f"{name}_all"]
         own = 1 - max(once, 1) / size if size > 1 else 0.0
         other = OTHER_CLASSES if n else 0.0
-        pieces = F.exp(F.greatest(F.col("pieces")[k], F.lit(-690.0)))
-        return F.lit(own) * share(name) + F.lit(1 - own) * (F.lit(other) * share("c") + F.lit(1 - other) * pieces)
+        counted = F.lit(own) * share(name) + F.lit((1 - own) * other) * share("c")
+        spelled = F.col("pieces")[k] + F.lit(log((1 - own) * (1 - other)))
+        both = F.greatest(F.log(counted), spelled) + F.log1p(F.exp(-F.abs(F.log(counted) - spelled)))
+        return F.when(counted > 0, both).otherwise(spelled) / F.lit(log10)
 
     valued = words.withColumn("pieces", F.pandas_udf(marginal, "array<double>")("word")).select(
         "word",
         "seen",
         (F.col("c") > 0).cast("long").alias("known"),
         F.log10((F.col("c") + 0.5) / F.lit(float(max(divisor, 0.5)))).alias("base"),
-        *[F.log10(chance(k)).alias(f"s{k}") for k in range(len(names))],
+        *[chance(k).alias(f"s{k}") for k in range(len(names))],
     )
     valued = written(valued, "word-scores")
     columns = ["known", "base", *[f"s{k}" for k in range(len(classes))]]

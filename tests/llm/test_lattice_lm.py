@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fuellake.llm import lattice_lm
 from fuellake.llm.common import in_fold
@@ -58,3 +59,12 @@ def test_scores_beat_the_word_unigram_on_held_out_texts(spark, monkeypatch):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
     assert all(r["score"] < 0 for r in got.values())
     assert got[0]["n_tokens"] == 1 and got[3]["n_tokens"] == 1
+
+
+def test_a_long_unseen_word_has_its_exact_probability(spark):
+    size = 5000
+    docs = spark.createDataFrame([(1, "\U00013000" * size, None)], "doc_id long, text string, lang string")
+    (row,) = lattice_lm.score_documents(docs, F.lit(False), MODEL).collect()
+    # Without training all pieces are equally likely; the word's start and the end are one piece each.
+    piece = math.log10((1 - lattice_lm.BYTE_SHARE) / len(lattice_lm.vocabulary_pieces(MODEL)))
+    assert row["score"] == pytest.approx(2 * piece + 4 * size * math.log10(lattice_lm.BYTE_SHARE / 256))
