@@ -254,8 +254,7 @@ def score_documents(
     word unigram with 0.5 added to each count) and ``score`` (log10 of the
     text's probability under the model). A null text is empty: only its end is
     scored. Repeated rows are scored each; other columns are ignored. Without
-    training rows every word is scored by its pieces alone. ``docs`` must be
-    re-readable in the same order (a stored table).
+    training rows every word is scored by its pieces alone.
     """
     from math import log
 

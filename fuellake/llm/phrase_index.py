@@ -29,8 +29,8 @@ def words_of(text: str | Column) -> Column:
 
 
 def item_terms(items: DataFrame) -> DataFrame:
-    """``item`` (row key), ``place`` and ``term`` of every benchmark word."""
-    return with_row(items).select(F.col(ROW).alias("item"), F.posexplode(words_of("text")).alias("place", "term"))
+    """``item`` (row key), ``place`` and ``term`` of every benchmark word; ``items`` have a row key."""
+    return items.select(F.col(ROW).alias("item"), F.posexplode(words_of("text")).alias("place", "term"))
 
 
 def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -80,12 +80,12 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10) -> DataF
     fewer words count as one window; a null or empty text has none. Returns all
     rows and columns of ``docs`` with ``n_words`` and ``matches``: item id (as
     text), first word and the word after the last, sorted. Input columns named
-    like these are replaced. ``docs`` must be re-readable in the same order.
+    like these are replaced.
     """
-    docs = with_row(docs)
+    docs, items = with_row(docs), with_row(items)
     index, terms = indexed_items(docs, items)
     pairs = written(rare_pairs(terms, window), "rare-pairs")
-    ids = with_row(items).select(F.col(ROW).alias("item"), F.col("item_id").cast("string").alias("item_id"))
+    ids = items.select(F.col(ROW).alias("item"), F.col("item_id").cast("string").alias("item_id"))
     sought = pairs.selectExpr("item", "numbers", "explode(windows) AS w").selectExpr(
         "item", "numbers", "explode(w.rarest.place) AS place"
     )
@@ -136,7 +136,7 @@ def proximity_matches(docs: DataFrame, items: DataFrame, terms: int = 3, span: i
     Returns ``doc_id``, ``item_id`` and ``start``, the first such place. Items
     with fewer different terms, or with one that no document holds, are left out.
     """
-    docs = with_row(docs)
+    docs, items = with_row(docs), with_row(items)
     index, found = indexed_items(docs, items)
     distinct = found.groupBy("item", "term_no").agg(F.max(F.coalesce("frequency", F.lit(0))).alias("frequency"))
     rarest = distinct.groupBy("item").agg(F.array_sort(F.collect_list(F.struct("frequency", "term_no"))).alias("t"))
@@ -155,7 +155,7 @@ def proximity_matches(docs: DataFrame, items: DataFrame, terms: int = 3, span: i
         )
         .where("start IS NOT NULL")
     )
-    ids = with_row(items).select(F.col(ROW).alias("item"), F.col("item_id").cast("string").alias("item_id"))
+    ids = items.select(F.col(ROW).alias("item"), F.col("item_id").cast("string").alias("item_id"))
     return near.join(ids, "item").join(docs.select(ROW, "doc_id"), ROW).select("doc_id", "item_id", "start")
 
 

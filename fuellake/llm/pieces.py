@@ -160,7 +160,6 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """Add ``ids``, the piece ids of the whole text, to every row of ``docs``.
 
     A null or empty text has no ids. An input column named ``ids`` is replaced.
-    ``docs`` must be re-readable in the same order (a stored table).
     """
     spark = docs.sparkSession
     docs = with_row(docs)

@@ -310,7 +310,6 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     The occurrence that starts first stays (smaller ``doc_id``, then row, then
     start). Characters are never split: one that lies partly outside a repeated
     stretch is kept. Other columns stay as they are; a null text stays null.
-    ``docs`` must be re-readable in the same order (a stored table).
     """
 
     def cut(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
