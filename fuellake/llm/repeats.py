@@ -12,7 +12,8 @@ the content and holds about one position in 35.
    sorted: of equal neighbours all but the first are repeats.
 2. Where one gram has segments of different text, their stretches may still
    agree in part. Only those segments are spread into single stretches, which are
-   named, sorted and compared in the same way.
+   named, sorted and compared in the same way. The stretches of a very common gram
+   are dealt by name, so that they don't all meet in one task.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ GRAM = 32
 # Bytes hashed at once; longer texts are hashed in overlapping pieces.
 PIECE = 1 << 19
 BUCKETS_PER_PARTITION = 4
+# Stretches of one gram that are compared in one place; those of a more common gram are dealt by their text.
+STRETCHES_TOGETHER = 100_000
 
 PACKED = {"gram": "<u8", "name": "<u8", "doc": "<i8", "row": "<i8", "start": "<i4", "n": "<i2"}
 # Sent as differences from row to row, which are small and pack well.
@@ -137,7 +140,7 @@ def packed_by_bucket(found: dict, buckets: int) -> pd.DataFrame:
 
 
 PACKED_SCHEMA = "bucket int, " + ", ".join(f"{name} binary" for name in PACKED)
-FOUND_SCHEMA = f"{ROW} long, gram long, start int, n int, repeated boolean"
+FOUND_SCHEMA = f"{ROW} long, gram long, start int, n int, repeated boolean, common boolean"
 
 
 def unpacked(frame: pd.DataFrame) -> dict:
@@ -162,7 +165,7 @@ def in_order(found: dict):
     return found, gram, name
 
 
-def selected(found: dict, rows, repeated) -> pd.DataFrame:
+def selected(found: dict, rows, repeated, common=False) -> pd.DataFrame:
     return pd.DataFrame(
         {
             ROW: found["row"][rows],
@@ -170,19 +173,20 @@ def selected(found: dict, rows, repeated) -> pd.DataFrame:
             "start": found["start"][rows],
             "n": found["n"][rows].astype("int32"),
             "repeated": repeated,
+            "common": common,
         }
     )
 
 
 def marked(found: dict) -> dict:
-    """Settle at once the segments that repeat an earlier one of the same batch.
+    """Settle at once the segments or stretches that repeat an earlier one of the same batch.
 
     They are repeats for certain, so they need no comparison: a negative ``n``
-    says so, and a hash of their place stands in for the gram. A gram that very
-    many texts share then sends one segment per batch to its bucket.
+    says so, and a hash of their row stands in for the gram. A text that very
+    many documents share then goes to its bucket once per batch.
     """
     found, _, name = in_order(found)
-    place = mixed((found["row"] * 31 + found["start"]).astype("uint64"))
+    place = mixed(found["row"].astype("uint64"))
     return found | {"gram": found["gram"] * name + place * ~name, "n": found["n"] * (2 * name.astype("int64") - 1)}
 
 
@@ -225,8 +229,9 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
         group = np.cumsum(gram) - 1
         several = np.bincount(group, weights=name) > 1
         again = name & several[group]
+        common = np.bincount(group, weights=found["n"] * again) > STRETCHES_TOGETHER
         rows = np.flatnonzero(again | ~name)
-        return pd.concat([certain, selected(found, rows, ~name[rows])])
+        return pd.concat([certain, selected(found, rows, ~name[rows], common[group[rows]])])
 
     dealt = texts.select(ROW, doc, "text").mapInPandas(name_segments, PACKED_SCHEMA)
     found = written(dealt.groupBy("bucket").applyInPandas(compare_segments, FOUND_SCHEMA), "segments")
@@ -248,16 +253,20 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
                         sums = hashes.prefixes(raw[first : first + PIECE], 1)
                         names[here] = hashes.ranges(sums, at[here] - first, at[here] - first + length)
                 same = np.ones(len(at), "int64")
-                every.append((np.repeat(grams, counts).view("uint64"), names, same * doc, same * row, at, same))
+                common = np.repeat(np.array([w["common"] for w in wanted]), counts)
+                grams = np.where(common, names, np.repeat(grams, counts).view("uint64"))
+                every.append((grams, names, same * doc, same * row, at, same))
             if every:
                 found = dict(zip(PACKED, map(np.concatenate, zip(*every, strict=True)), strict=True))
-                yield packed_by_bucket(found, buckets)
+                yield packed_by_bucket(marked(found), buckets)
 
     def compare_stretches(frame: pd.DataFrame) -> pd.DataFrame:
         import numpy as np
 
-        found, _, name = in_order(unpacked(frame))
-        found = {k: v[~name] for k, v in found.items()}
+        found = unpacked(frame)
+        settled = found["n"] < 0
+        rest, _, name = in_order({k: v[~settled] for k, v in found.items()})
+        found = {k: np.concatenate([v[settled], rest[k][~name]]) for k, v in found.items()}
         order = np.lexsort([found["start"], found["row"]])
         found = {k: v[order] for k, v in found.items()}
         new = np.ones(len(order), bool)
@@ -267,7 +276,7 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
         found["n"][firsts] = np.diff(np.append(firsts, len(order)))
         return selected(found, firsts, True)
 
-    unclear = found.where("NOT repeated").groupBy(ROW).agg(F.collect_list(F.struct("gram", "start", "n")).alias("wanted"))
+    unclear = found.where("NOT repeated").groupBy(ROW).agg(F.collect_list(F.struct("gram", "start", "n", "common")).alias("wanted"))
     parted = texts.join(unclear, ROW).select(ROW, doc, "text", "wanted").mapInPandas(name_stretches, PACKED_SCHEMA)
     partly = parted.groupBy("bucket").applyInPandas(compare_stretches, FOUND_SCHEMA)
     spans = found.where("repeated").unionByName(partly).select(ROW, "start", (F.col("start") + F.col("n") + length - 1).alias("end"))

@@ -54,6 +54,24 @@ def test_marks_exactly_the_repeated_bytes(spark, monkeypatch, piece):
     assert got == plain_digests(rows, 100)
 
 
+def test_a_common_short_line_is_spread_over_the_tasks(spark, monkeypatch):
+    rng = random.Random(5)
+    line, notice = ("".join(rng.choices("abcdefgh ", k=n)) for n in (70, 130))
+    other = lambda: "".join(rng.choices("ijklmnop ", k=90))
+    rows = [(i, f"{other()}{line}{other()}{notice}{other()}", "x") for i in range(400)]
+    unpacked = repeats.unpacked
+
+    def bounded(frame):
+        found = unpacked(frame)
+        assert len(found["row"]) < 6000, "too many rows in one place"
+        return found
+
+    monkeypatch.setattr(repeats, "unpacked", bounded)
+    monkeypatch.setattr(repeats, "STRETCHES_TOGETHER", 1000, raising=False)
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(6)
+    assert sorted(map(tuple, repeats.repeat_digests(docs).collect())) == plain_digests(rows, 100)
+
+
 def test_cut_texts_keep_whole_characters_and_columns(spark):
     passage = "".join(random.Random(1).choices("éèñabc", k=120))
     rows = [(1, f"x{passage}y", "s"), (2, f"é{passage}ñ!", "s"), (3, None, None)]
