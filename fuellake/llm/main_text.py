@@ -26,6 +26,8 @@ INLINE = set(
 UNREAD = set(
     "head title script style noscript template iframe object svg canvas audio video map select textarea button datalist".split()
 )
+# Elements that can stand in a head; any other one, or text, ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 CONTENT, FURNITURE = {"article", "main"}, {"nav", "footer", "aside", "form", "dialog", "menu", "header"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CLOSED_BY_SAME = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
@@ -64,7 +66,13 @@ class Blocks(HTMLParser):
     def container(self) -> str:
         return self.open[-1][2] if self.open else ""
 
+    def end_head(self, tag: str = ""):
+        """Close a head whose end tag is left out, before an element or text of the body."""
+        if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag, attrs):
+        self.end_head(tag)
         if tag not in INLINE:
             self.end_block()
         if tag == "br":
@@ -101,6 +109,8 @@ class Blocks(HTMLParser):
             self.pop()
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         if not self.unread:
             self.text.append(data)
             self.linked += len(data) if self.links else 0

@@ -102,6 +102,14 @@ def test_page_text_keeps_the_article(spark):
     assert rows == [(text, len(text)), ("", 0), ("", 0)]
 
 
+def test_page_text_without_the_end_of_the_head():
+    article = "<article><p>One two three four.</p></article>"
+    for start in ("<body>", "", "<div>", "<noscript><img src=x></noscript><body>"):
+        assert main_text.page_text(f"<html><head><meta charset=utf-8><title>T</title>{start}{article}") == "One two three four."
+    plain = "Words " * 20
+    assert main_text.page_text(f"<head><title>T</title>\n{plain}") == plain.strip()
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(6)
     for _ in range(60):
