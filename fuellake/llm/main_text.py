@@ -38,6 +38,9 @@ HINT = re.compile(
     r"recommended|comments?|respond|disqus|complementary|contentinfo|search)(?:$|[^a-z])"
 )
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Evidence that each hint inside an article or main element takes from its blocks:
+# one leaves them to their length and links, several make them boilerplate.
+HINT_COST = 6.0
 # Cost of giving two touching blocks different labels.
 SMOOTHNESS = 0.5
 
@@ -47,25 +50,34 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, str]] = []  # tag, number of the element, kind of container
+        self.open: list[tuple[str, int, str, int]] = []  # tag, number of the element, kind of container, hints in content
         self.blocks: list[dict] = []
         self.text: list[str] = []
         self.linked = self.elements = self.unread = self.links = 0
 
-    def kind(self, tag: str, attrs: dict) -> str:
-        names = " ".join(str(attrs.get(k) or "") for k in ("class", "id", "role")).lower()
+    def kind(self, tag: str, attrs: dict) -> tuple[str, int]:
+        """Kind of container, and the number of hints against it inside content."""
+        within, hints = self.container(), self.hints()
         if "hidden" in attrs or attrs.get("aria-hidden") == "true" or HIDDEN.search(attrs.get("style") or ""):
-            return "furniture"
-        if tag in CONTENT:
-            return "content"
-        within = self.container()
+            return "furniture", 0
+        if tag in CONTENT and within != "content":
+            return "content", 0
         if tag in FURNITURE and not (tag == "header" and within == "content"):
-            return "furniture"
-        return "furniture" if tag != "body" and HINT.search(names) else within
+            return "furniture", 0
+        # The id of a heading, or of a section of an article, is often made from its words.
+        titled = tag in HEADINGS or tag == "section" and within == "content"
+        names = " ".join(str(attrs.get(k) or "") for k in (("class",) if titled else ("class", "id"))).lower()
+        role = str(attrs.get("role") or "").lower()
+        if tag == "body" or not HINT.search(f"{names} {role}"):
+            return within, hints
+        return ("content", hints + 1) if within == "content" and not HINT.search(role) else ("furniture", 0)
 
     def container(self) -> str:
         return self.open[-1][2] if self.open else ""
 
+    def hints(self) -> int:
+        return self.open[-1][3] if self.open else 0
+
     def end_head(self, tag: str = ""):
         """Close a head whose end tag is left out, before an element or text of the body."""
         if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
@@ -84,9 +96,9 @@ class Blocks(HTMLParser):
             while self.open and (self.open[-1][0] == same or self.open[-1][0] in INLINE and same in {x[0] for x in self.open[-4:]}):
                 self.pop()
         self.elements += 1
-        kind = self.kind(tag, dict(attrs))
+        kind, hints = self.kind(tag, dict(attrs))
         within = self.container()
-        self.open.append((tag, self.elements, "furniture" if within == "furniture" else kind))
+        self.open.append((tag, self.elements, "furniture" if within == "furniture" else kind, hints))
         self.unread += tag in UNREAD
         self.links += tag == "a"
 
@@ -103,7 +115,7 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_block()
-        if any(t == tag for t, _, _ in self.open):
+        if any(x[0] == tag for x in self.open):
             while self.open[-1][0] != tag:
                 self.pop()
             self.pop()
@@ -118,13 +130,14 @@ class Blocks(HTMLParser):
     def end_block(self):
         text = " ".join("".join(self.text).split())
         if text:
-            path = [n for tag, n, _ in self.open if tag not in INLINE]
-            tags = {tag for tag, _, _ in self.open[-3:]}
+            path = [x[1] for x in self.open if x[0] not in INLINE]
+            tags = {x[0] for x in self.open[-3:]}
             self.blocks.append(
                 {
                     "text": text,
                     "path": path,
                     "kind": self.container(),
+                    "hints": self.hints(),
                     "linked": min(1.0, self.linked / len(text)),
                     "heading": bool(tags & HEADINGS),
                 }
@@ -137,7 +150,7 @@ def evidence(block: dict) -> float:
     if block["kind"] == "furniture":
         return -12.0
     words = block["text"].count(" ") + 1
-    score = 6.0 if block["kind"] == "content" else -0.5
+    score = 6.0 - HINT_COST * block["hints"] if block["kind"] == "content" else -0.5
     return score + min(words / 12, 2.5) + 0.5 * block["heading"] - 3.0 * block["linked"]
 
 

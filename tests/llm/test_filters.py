@@ -110,6 +110,19 @@ def test_page_text_without_the_end_of_the_head():
     assert main_text.page_text(f"<head><title>T</title>\n{plain}") == plain.strip()
 
 
+def test_names_made_from_headings_dont_cost_an_article_its_text():
+    told = "The trial followed two hundred patients for a year and noted what they felt."
+    html = (
+        f"<main><h1>Drug</h1><h2 id='side-effects'>Side effects</h2><p>{told}</p>"
+        f"<section id='social-history'><h2>History</h2><p>Short.</p></section><div id='related-work'><p>{told}</p></div>"
+        "<div class='share'><a href=x>Post this</a></div><div role='navigation'>Next page</div>"
+        f"<div id='comments'><ol class='comment-list'><li><article class='comment'><p>{told}</p></article></ol></div></main>"
+    )
+    assert main_text.page_text(html).split("\n\n") == ["Drug", "Side effects", told, "History", "Short.", told]
+    plain = f"<body><div><h2 id='side-effects'>Side effects</h2><p>{told * 3}</p></div>"
+    assert main_text.page_text(plain) == f"Side effects\n\n{told * 3}"
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(6)
     for _ in range(60):
