@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuellake.llm import phrase_index, pieces, repeats, simhash, toxicity
-from fuellake.llm.common import read_table, written
+from fuellake.llm.common import ROW, read_table, with_row, written
 from fuellake.llm.jobs import vocabulary
 
 
@@ -24,24 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the least id of each SimHash group (3-word shingles, at most 2 bits apart).
 
-    Rows that repeat that id are reduced to the one with the least text. Rows
-    without an id can't be told apart and all stay.
+    Of rows that share that id the first stays. A row without an id stays only if
+    no row of its group has one.
     """
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi")
-    again = kept.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = kept.join(again, "doc_id", "left_anti")
-    repeated = kept.join(again, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct("text", *other(docs))).alias("d"))
-    return (
-        single.select(docs.columns)
-        .unionByName(repeated.select("doc_id", "d.*").select(docs.columns))
-        .unionByName(docs.where("doc_id IS NULL"))
-    )
-
-
-def other(docs: DataFrame) -> list[str]:
-    return [c for c in docs.columns if c not in ("doc_id", "text")]
+    keyed = with_row(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("doc_id")
+    groups = simhash.near_duplicate_groups(keyed.select(place, "text"), shingle_words=3, max_distance=2)
+    first = groups.where("doc_id = component_id").select(f"doc_id.{ROW}")
+    return keyed.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

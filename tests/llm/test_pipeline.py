@@ -46,3 +46,13 @@ def test_each_stage_takes_out_its_own(spark, tmp_path):
             texts = {r["doc_id"]: r for r in kept.collect()}
             assert passage in texts[202]["text"] and passage not in texts[203]["text"]
             assert texts[203]["n_chars"] == len(texts[203]["text"])
+
+
+def test_every_group_keeps_one_row_when_ids_are_reused(spark, tmp_path):
+    rng = random.Random(6)
+    one, two, three = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(50)) for _ in range(3))
+    rows = [(5, one), (5, two), (3, two), (5, one), (None, one), (None, three), (None, three)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, one), (3, two), (None, three)], key=str)
