@@ -24,7 +24,7 @@ from fuellake.llm.common import ROW, with_row, written
 
 # Words in the table that every task holds; the rest is joined.
 FREQUENT_WORDS = 200_000
-# Classes of the mixture; rows of rarer classes count as the first class.
+# Most frequent classes that stand alone in the mixture; all rarer ones form one more.
 MAX_CLASSES = 8
 # Of the mass for words not seen in a class, the part that goes to words of the other classes.
 OTHER_CLASSES = 0.1
@@ -190,7 +190,10 @@ def cut_parts(words: list[str]):
 
 
 def count_words(docs: DataFrame, training: Column, classes: list, class_column: str) -> DataFrame:
-    """``word``, ``seen`` (in all rows) and ``c0``, ``c1``, ... (training rows of each class)."""
+    """``word``, ``seen`` (in all rows) and ``c0``, ``c1``, ... (training rows of each class).
+
+    Rows of a class that isn't listed count as the last one.
+    """
     number = {c: i for i, c in enumerate(classes)}
 
     def counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -205,7 +208,7 @@ def count_words(docs: DataFrame, training: Column, classes: list, class_column:
 
         for frame in frames:
             for text, train, kind in frame.itertuples(index=False):
-                held[number.get(kind, 0) if train else -1].update([*split_words(text), ""])
+                held[number.get(kind, len(classes) - 1) if train else -1].update([*split_words(text), ""])
                 if sum(map(len, held.values())) > COUNTED_AT_ONCE:
                     yield from flush()
         yield from flush()
@@ -261,7 +264,7 @@ def score_documents(
     spark = docs.sparkSession
     docs = with_row(docs.select("doc_id", "text", class_column)).withColumn("held_out", ~F.coalesce(training, F.lit(False)))
     kinds = docs.where("NOT held_out").groupBy(F.col(class_column).cast("string").alias("kind")).count()
-    classes = [r["kind"] for r in kinds.orderBy(F.desc("count"), "kind").limit(MAX_CLASSES).collect()] or [None]
+    classes = [r["kind"] for r in kinds.orderBy(F.desc("count"), "kind").limit(MAX_CLASSES + 1).collect()] or [None]
     names = [f"c{k}" for k in range(len(classes))]
     words = written(count_words(docs, ~F.col("held_out"), classes, class_column), "word-counts")
     words = words.withColumn("c", sum((F.col(c) for c in names), F.lit(0).cast("long")))

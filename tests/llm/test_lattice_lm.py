@@ -68,3 +68,14 @@ def test_a_long_unseen_word_has_its_exact_probability(spark):
     # Without training all pieces are equally likely; the word's start and the end are one piece each.
     piece = math.log10((1 - lattice_lm.BYTE_SHARE) / len(lattice_lm.vocabulary_pieces(MODEL)))
     assert row["score"] == pytest.approx(2 * piece + 4 * size * math.log10(lattice_lm.BYTE_SHARE / 256))
+
+
+def test_rare_classes_dont_count_as_the_largest(spark, monkeypatch):
+    counted, count_words = [], lattice_lm.count_words
+    monkeypatch.setattr(lattice_lm, "MAX_CLASSES", 1)
+    monkeypatch.setattr(lattice_lm, "count_words", lambda *a: counted.append(count_words(*a)) or counted[-1])
+    rows = [(i, kind, kind) for i, kind in enumerate(["x"] * 3 + ["y"] * 2 + ["z"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert lattice_lm.score_documents(docs, F.lit(True), MODEL).count() == len(rows)
+    found = {r["word"]: (r["c0"], r["c1"]) for r in counted[0].collect()}
+    assert found == {"x": (3, 0), "y": (0, 2), "z": (0, 1), "": (3, 3)}
