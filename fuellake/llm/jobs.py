@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuellake.llm import (
+    alignment,
     lattice_lm,
     main_text,
+    merge_rounds,
     phrase_index,
     pieces,
     ranked_search,
@@ -95,6 +97,17 @@ def token_table(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.token_digests(read_table(spark, folder, "documents"), path, vocabulary("byte_bpe_50k.json"))
 
 
+def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's BPE ids and of the text that they decode to."""
+    return merge_rounds.encoding_digests(read_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    files = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    return alignment.alignment_digests(read_table(spark, folder, "documents"), *files)
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")

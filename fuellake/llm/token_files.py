@@ -15,6 +15,7 @@ counts alone, reads little else.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,22 +39,28 @@ SCHEMA = "doc_id {id_type}, part int, local_start long, n_tokens long, ids array
 REMEMBERED_WORDS = 2_000_000
 
 
+# A space that isn't followed by a word. Elsewhere a space always starts a new word.
+LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+
+
 class WordwiseEncoder:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
     The tokenizer never merges across the start of a ``space + non-space``
     pair, so a text's ids are those of its pieces cut before single spaces.
-    Texts with runs of spaces are encoded whole.
+    Texts with other spaces are encoded whole, and so are those that hold the text
+    of a special token, unless ``plain`` makes that ordinary text.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, plain: bool = False):
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.tab = self.whole("\t")
         self.known: dict[str, bytes] = {}
 
@@ -83,7 +90,7 @@ class WordwiseEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text as little-endian 32-bit integers."""
-        if "  " in text or text[-1:] == " " or "\0" in text:
+        if LOOSE_SPACE.search(text) or "\0" in text or any(t in text for t in self.special):
             return self.whole(text)
         words = text.replace(" ", "\0 ").split("\0")
         if not words[0]:
@@ -173,12 +180,15 @@ def token_starts(spark: SparkSession, path: str) -> DataFrame:
 def ids_crc32(ids: str = "ids") -> Column:
     """Unsigned CRC-32 of a list of ids as little-endian unsigned 32-bit integers."""
 
-    def of(lists):
-        import zlib
+    def of(lists: pa.Array) -> pa.Array:
+        from zlib import crc32
 
-        return lists.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()))
+        # The ids of all lists lie in one buffer, already as 32-bit integers.
+        raw = memoryview(lists.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)).cast("B")
+        at = (lists.offsets.to_numpy() * 4).tolist()
+        return pa.array([crc32(raw[a:b]) for a, b in zip(at, at[1:])], pa.int64())
 
-    return F.pandas_udf(of, "long")(ids)
+    return F.arrow_udf(of, "long")(ids)
 
 
 def token_digests(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2) -> DataFrame:

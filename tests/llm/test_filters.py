@@ -10,6 +10,7 @@ from fnmatch import fnmatchcase
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fuellake.llm import main_text, phrase_index, token_files, toxicity, url_rules
 from fuellake.llm.jobs import URL_RULES
@@ -61,12 +62,14 @@ def test_proximity_in_any_order(spark):
 
 
 def test_token_files_read_back(spark, tmp_path):
-    texts = [None, "", "two words", "two  spaces ", "tab\t and\n line", "über 漢字 <|endoftext|>", "two words"]
+    texts = [
+        None, "", "two words", "two  spaces ", "tab\t and\n line", "a <|endoftext|> b <|endoftext", "two words", "x\n\n \n y über 漢字",
+    ]
     docs = spark.createDataFrame([(9 - i, t) for i, t in enumerate(texts)], DOCS).repartition(3)
     rows = token_files.token_digests(docs, str(tmp_path / "t"), BPE).orderBy("doc_id").collect()
-    whole, start = token_files.WordwiseEncoder(BPE).whole, 0
+    library, start = Tokenizer.from_file(BPE), 0
     for row, text in zip(rows, reversed(texts), strict=True):
-        raw = whole(text or "") + np.array([2], "<i4").tobytes()
+        raw = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
         assert tuple(row)[1:] == (start, len(raw) // 4, zlib.crc32(raw))
         start += len(raw) // 4
 
