@@ -154,7 +154,7 @@ def lake_refresh(
     verified = [r["input_name"] for r in manifest.where(F.col("status") == landing.VERIFIED).collect()]
     bronze.bronze_ingest(spark, expected, files, store, batch_id, loaded_at, verified)
     loaded = RawTables(
-        **{n: store.read(n) if store.exists(n) else None for n in SOURCE_TABLES},
+        **bronze.loaded_tables(store, SOURCE_TABLES),
         product_map=raw.product_map,
         company_groups=raw.company_groups,
         attribute_dictionary=raw.attribute_dictionary,

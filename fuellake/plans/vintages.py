@@ -34,22 +34,21 @@ def market_vintages(
 ) -> DataFrame:
     """State-month market figures of every batch, with the change from the batch before.
 
-    Each batch is built from its own rows alone and written to its own folder, so
+    Each batch is built from its own rows alone and written as its own part, so
     no plan grows with the number of deliveries. ``typed_prices`` is the store of
     typed price tables that other models of the same files share.
     """
-    batches, paths = loaded_batches(raw), []
+    batches = loaded_batches(raw)
     for order, batch in enumerate(batches):
         own = {n: batch for n in ("fuel_prices", "seller_volumes", "locality_sales")}
         mart = FuelModel(spark, raw, settings, typed_prices, own).mart_state_month
         figures = mart.select(*MARKET, *FIGURES).withColumns(
             {"batch_id": F.lit(batch.batch_id), "loaded_at": F.lit(batch.loaded_at), "batch_order": F.lit(order)}
         )
-        paths.append(f"market_vintages/{order}")
-        store.publish(paths[-1], figures)
+        store.publish_part("market_vintages", figures, "batch_id", batch.batch_id)
     if not batches:
         raise ValueError("no loaded batch")
-    written = spark.read.parquet(*map(store.path, paths))
+    written = store.read("market_vintages", [b.batch_id for b in batches])
     before = written.select(
         (F.col("batch_order") + 1).alias("batch_order"),
         *MARKET,

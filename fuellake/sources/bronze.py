@@ -3,16 +3,17 @@
 A load reads every chosen CSV file and archive member as text, names the
 columns by the normalised header, stamps lineage (source file, source name,
 batch id, load time) and appends to one raw table per source, partitioned by
-batch id. Writing a batch overwrites only its own partition, so a load that
+batch id. Loading a batch again replaces only its own part, so a load that
 stopped half way and is run again with the same batch id leaves exactly one
-copy. The ledger is appended last: a batch without a ledger row was never
-completed.
+copy. The ledger is written last: a batch without ledger rows was never
+completed, and ``loaded_tables`` doesn't show its rows.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import logging
 import sys
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fuellake.plans.store import TableStore
-from fuellake.sources import landing
+from fuellake.sources import headers, landing
 from fuellake.sources.tables import Batch, batch_rows, choose_batch
 
 # Raw table of each source, by the first word of the input name.
@@ -36,6 +37,9 @@ RAW_TABLE_OF_SOURCE = {
     "cadastro": "outlet_registry",
 }
 LEDGER = "load_ledger"
+LEDGER_SCHEMA = "table_name string, source string, rows long, batch_id string, loaded_at timestamp"
+
+log = logging.getLogger(__name__)
 
 # The CSV reader below runs on executors; ship this module with it by value so
 # executors need no installed copy of the package.
@@ -88,29 +92,33 @@ def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(out, columns=LINE_SCHEMA.fieldNames())
 
 
-def parsed_rows(
-    expected: DataFrame, files: DataFrame, inputs: Sequence[str], max_rows: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Data rows of the chosen inputs as (input, file, member, column names, fields), and the headers."""
-    profile = landing.raw_csv_profile(expected, files, max_rows).where(F.col("error").isNull())
-    names = landing.header_normalize(profile)
-    headers = names.groupBy("path", "member_path").agg(
-        F.sort_array(F.collect_list(F.struct("position", "name"))).alias("_h")
-    ).select("path", "member_path", F.transform("_h", lambda s: s["name"]).alias("names"))
-    chosen = expected.where(F.col("input_name").isin(list(inputs))).select(
-        "input_name", F.col("relative_path").alias("path")
-    )
+def file_headers(expected: DataFrame, files: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Shape of every readable file and member of the expected inputs, and one row per field of its header."""
+    chosen = files.join(expected.select(F.col("relative_path").alias("path")), "path", "left_semi")
+    profile = landing.raw_csv_profile(expected, chosen, max_rows).where(F.col("error").isNull())
+    return profile, landing.header_normalize(profile)
+
+
+def parsed_rows(expected: DataFrame, files: DataFrame, profile: DataFrame) -> DataFrame:
+    """Data rows of the expected inputs as (input, file, member, fields); each file is parsed once."""
+    inputs = expected.select("input_name", F.col("relative_path").alias("path"))
     sources = (
-        profile.join(chosen, "path")
+        profile.join(inputs, "path")
         .join(files.select("path", "content"), "path")
         .select("input_name", "path", "member_path", "encoding", "delimiter", "has_bom", "content")
     )
-    lines = sources.mapInPandas(_read_lines, LINE_SCHEMA)
-    member_key = F.coalesce(F.col("member_path"), F.lit(""))
-    keyed = lines.withColumn("_member", member_key).join(
-        headers.withColumn("_member", member_key).drop("member_path"), ["path", "_member"], "left"
-    ).drop("_member")
-    return keyed, headers.join(chosen, "path")
+    return sources.mapInPandas(_read_lines, LINE_SCHEMA)
+
+
+def _refuse_unverified(manifest: DataFrame, chosen: Sequence[str]) -> None:
+    """Raise unless all chosen inputs are verified; note the inputs that are left out."""
+    status = {r["input_name"]: r["status"] for r in manifest.select("input_name", "status").collect()}
+    bad = [f"{name} ({status.get(name, 'unknown')})" for name in chosen if status.get(name) != landing.VERIFIED]
+    if bad:
+        raise ValueError(f"load refused, inputs not verified: {', '.join(sorted(bad))}")
+    left_out = [f"{name} ({found})" for name, found in sorted(status.items()) if name not in set(chosen)]
+    if left_out:
+        log.warning("inputs left out of the load: %s", ", ".join(left_out))
 
 
 def bronze_ingest(
@@ -125,73 +133,65 @@ def bronze_ingest(
 ) -> DataFrame:
     """Load a batch of verified inputs into raw tables and return its ledger rows.
 
-    Fails before writing anything when a chosen input is not verified.
+    Fails before writing anything when a chosen input is not verified or when a
+    file supplies no state under any accepted name. Columns that a file names
+    otherwise are stored under the raw table's name. Inputs that are left out and
+    inputs that deliver no file are logged. A file with a header alone counts 0 rows.
     """
-    manifest = landing.landing_manifest(expected, files, max_rows)
-    chosen = list(inputs) if inputs is not None else [
-        r["input_name"] for r in expected.select("input_name").collect()
-    ]
-    bad = (
-        manifest.where(F.col("input_name").isin(chosen) & (F.col("status") != landing.VERIFIED))
-        .select("input_name", "status")
+    chosen = list(inputs) if inputs is not None else [r["input_name"] for r in expected.select("input_name").collect()]
+    _refuse_unverified(landing.landing_manifest(expected, files, max_rows), chosen)
+    expected = expected.where(F.col("input_name").isin(chosen))
+    profile, names = file_headers(expected, files, max_rows)
+    refused = headers.refused_files(headers.column_aliases(names)).collect()
+    if refused:
+        listed = ", ".join(f"{r['member_path'] or r['path']} ({', '.join(r['missing'])})" for r in refused)
+        raise ValueError(f"load refused, files lack required columns: {listed}")
+    # One row per file or member, whatever its size.
+    of_file = (
+        names.groupBy("path", "member_path")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "name"))).alias("fields"))
+        .join(expected.select("input_name", F.col("relative_path").alias("path")), "path")
+        .select("input_name", "path", "member_path", "fields.name", raw_table_name(F.col("input_name")).alias("table_name"))
+        .orderBy("table_name", "path", "member_path")
         .collect()
     )
-    if bad:
-        listed = ", ".join(f"{r['input_name']} ({r['status']})" for r in bad)
-        raise ValueError(f"load refused, inputs not verified: {listed}")
-    rows, headers = parsed_rows(expected, files, chosen, max_rows)
-    rows = rows.withColumn("table_name", raw_table_name(F.col("input_name")))
-    columns_of = {}
-    # Column names come from the header metadata (one row per file), never from the data.
-    header_rows = headers.select(raw_table_name(F.col("input_name")).alias("table_name"), "names")
-    for r in header_rows.orderBy("table_name").collect():
-        cols = columns_of.setdefault(r["table_name"], [])
-        for n in r["names"] or []:
-            if n not in cols:
-                cols.append(n)
-    ledger_parts = []
-    for table, cols in sorted(columns_of.items()):
-        part = rows.where(F.col("table_name") == table)
+    silent = sorted(set(chosen) - {r["input_name"] for r in of_file})
+    if silent:
+        log.warning("inputs that delivered no file: %s", ", ".join(silent))
+    ledger = []
+    for table in sorted({r["table_name"] for r in of_file}):
+        own = [r for r in of_file if r["table_name"] == table]
+        plan = [(r["path"], r["member_path"] or "", headers.table_columns(table, r["name"])) for r in own]
+        columns = list(dict.fromkeys(name for _, _, found in plan for name in found))
+        plans = spark.createDataFrame(plan, "path string, _member string, names array<string>")
+        sources = sorted({r["input_name"] for r in own})
+        rows = parsed_rows(expected.where(F.col("input_name").isin(sources)), files, profile)
+        rows = rows.withColumn("_member", F.coalesce("member_path", F.lit(""))).join(F.broadcast(plans), ["path", "_member"])
         by_name = F.map_from_arrays(
             F.col("names"),
             F.transform(F.col("names"), lambda _n, i: F.try_element_at(F.col("fields"), i + 1)),
         )
-        typed = part.select(
-            *[by_name[c].alias(c) for c in cols],
-            F.when(
-                F.col("member_path").isNull(), F.col("path")
-            ).otherwise(F.concat(F.col("path"), F.lit("/"), F.col("member_path"))).alias("source_file"),
+        typed = rows.select(
+            *[by_name[c].alias(c) for c in columns],
+            F.concat_ws("/", "path", "member_path").alias("source_file"),
             F.col("input_name").alias("source_name"),
             F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
-            F.lit(batch_id).alias("batch_id"),
         )
-        (
-            typed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(store.path(table))
-        )
-        written = store.read(table).where(F.col("batch_id") == batch_id)
-        ledger_parts.append(
-            written.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.array_join(F.sort_array(F.collect_set("source_name")), ",").alias("source"),
-            ).select(
-                F.lit(table).alias("table_name"),
-                "source",
-                "rows",
-                F.lit(batch_id).alias("batch_id"),
-                F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
-            )
-        )
-    ledger = ledger_parts[0]
-    for p in ledger_parts[1:]:
-        ledger = ledger.unionByName(p)
-    ledger_rows = ledger.collect()
-    ledger_df = spark.createDataFrame(ledger_rows, ledger.schema)
-    # A batch that is loaded again replaces its ledger rows.
-    store.replace_partitions(LEDGER, ledger_df, ["batch_id"])
-    return ledger_df
+        count = store.publish_part(table, typed, "batch_id", batch_id).count()
+        ledger.append((table, ",".join(sources), count, batch_id, loaded_at))
+    noted = spark.createDataFrame(ledger, LEDGER_SCHEMA)
+    # Written last: from here on the batch counts as loaded. Loading it again replaces its rows.
+    store.publish_part(LEDGER, noted, "batch_id", batch_id)
+    return noted
+
+
+def loaded_tables(store: TableStore, names: Sequence[str]) -> dict[str, DataFrame | None]:
+    """Raw tables with the rows of completed loads alone; a table without any is None.
+
+    A load that stopped before its ledger rows were written stays out of sight.
+    """
+    complete = store.parts(LEDGER)
+    return {n: store.read(n, complete) if set(store.parts(n)) & set(complete) else None for n in names}
 
 
 def batch_select(tables: dict[str, DataFrame], batch_id: str | None = None) -> DataFrame:

@@ -18,6 +18,15 @@ ACCEPTED_NAMES = {
     "amount": ("valor_de_venda", "qtd_produto_liquido", "vendas"),
 }
 REQUIRED = ("state",)
+# The column that holds each field in the raw tables.
+TABLE_COLUMNS = {
+    "fuel_prices": {
+        "state": "estado_sigla", "tax_id": "cnpj_da_revenda", "period": "data_da_coleta", "amount": "valor_de_venda",
+    },
+    "seller_volumes": {"state": "uf_destino", "period": "periodo", "amount": "qtd_produto_liquido"},
+    "locality_sales": {"state": "uf", "period": "ano", "amount": "vendas"},
+    "outlet_registry": {"state": "uf", "tax_id": "cnpj"},
+}
 
 
 def column_aliases(
@@ -57,3 +66,19 @@ def refused_files(aliases: DataFrame) -> DataFrame:
         .groupBy("path", "member_path")
         .agg(F.sort_array(F.collect_list("target")).alias("missing"))
     )
+
+
+def table_columns(
+    table_name: str, header: Sequence[str], accepted: Mapping[str, Sequence[str]] = ACCEPTED_NAMES
+) -> list[str]:
+    """The raw table's name for each column of a file's header.
+
+    A field that the file supplies only under another accepted name gets the
+    table's own name; all other columns keep theirs.
+    """
+    names = list(header)
+    for target, own in TABLE_COLUMNS.get(table_name, {}).items():
+        supplier = next((n for n in accepted[target] if n in names), None)
+        if own not in names and supplier is not None:
+            names[names.index(supplier)] = own
+    return names

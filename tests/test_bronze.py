@@ -69,3 +69,52 @@ def test_unverified_input_stops_the_load(spark):
     with pytest.raises(ValueError, match="not verified"):
         bronze.bronze_ingest(spark, expected, landed(spark, {"v/other.csv": b"A\n1\n"}), store, "b1", T1)
     assert not store.exists("locality_sales")
+
+
+def one_input(spark, name, text):
+    return spark.createDataFrame([(name, f"v/{name}.csv", "csv", [])], EXPECTED), landed(spark, {f"v/{name}.csv": text.encode()})
+
+
+def test_renamed_columns_load_and_files_without_a_state_are_refused(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    expected, files = one_input(spark, "precos_x", "Nome;UF;CNPJ;Produto;Valor de Venda\nA;SP;1;G;5,49\n")
+    bronze.bronze_ingest(spark, expected, files, store, "b1", T1)
+    row = store.read("fuel_prices").first()
+    assert (row["nome"], row["estado_sigla"], row["cnpj_da_revenda"], row["valor_de_venda"]) == ("A", "SP", "1", "5,49")
+    assert "uf" not in row.asDict()
+    expected, files = one_input(spark, "vendas_x", "Ano;Vendas\n2024;7\n")
+    with pytest.raises(ValueError, match="lack required columns: v/vendas_x.csv .state."):
+        bronze.bronze_ingest(spark, expected, files, store, "b2", T2)
+    assert not store.exists("locality_sales")
+    assert store.parts(bronze.LEDGER) == ["b1"]
+
+
+def test_a_header_without_rows_counts_none(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    expected, files = one_input(spark, "vendas_x", "Ano;UF;Vendas\n")
+    ledger = bronze.bronze_ingest(spark, expected, files, store, "b1", T1).collect()
+    assert [(r["table_name"], r["rows"]) for r in ledger] == [("locality_sales", 0)]
+    assert store.read("locality_sales").count() == 0
+
+
+def test_a_load_that_stopped_half_way_is_not_rebuilt_from(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    expected, files = one_input(spark, "vendas_x", "Ano;UF;Vendas\n2023;SP;1\n")
+    bronze.bronze_ingest(spark, expected, files, store, "b1", T1)
+    publish = store.publish_part
+
+    def stops_before_the_ledger(name, *args):
+        if name == bronze.LEDGER:
+            raise RuntimeError("stopped")
+        return publish(name, *args)
+
+    monkeypatch.setattr(store, "publish_part", stops_before_the_ledger)
+    with pytest.raises(RuntimeError):
+        bronze.bronze_ingest(spark, expected, files, store, "b2", T2)
+    monkeypatch.undo()
+    tables = bronze.loaded_tables(store, ["locality_sales", "fuel_prices"])
+    assert tables["fuel_prices"] is None
+    assert choose_batch(tables["locality_sales"], "locality_sales").batch_id == "b1"
+    bronze.bronze_ingest(spark, expected, files, store, "b2", T2)
+    found = bronze.loaded_tables(store, ["locality_sales"])["locality_sales"]
+    assert choose_batch(found, "locality_sales").batch_id == "b2" and found.count() == 2

@@ -82,7 +82,7 @@ def test_timestamps_of_one_second_are_distinct(spark):
 def test_batch_ids_of_digits_stay_text(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     for n in (1, 2):
-        store.replace_partitions("t", spark.createDataFrame([(n, "007")], "n int, batch_id string"), ["batch_id"])
+        store.publish_part("t", spark.createDataFrame([(n, "007")], "n int, batch_id string"), "batch_id", "007")
     assert [tuple(r) for r in store.read("t").collect()] == [(2, "007")]
 
 
