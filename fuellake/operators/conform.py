@@ -22,19 +22,34 @@ from fuellake.functions import (
     parse_year,
     utc_date,
 )
-from fuellake.operators.keys import flag_repeated, flag_repeated_and_survivor, lookup_join, nulls_last
+from fuellake.operators.keys import flag_repeated, flag_repeated_and_survivor, key_hash, lookup_join, nulls_last
 from fuellake.operators.references import (
     LOCALITY_SALES_SOURCE,
     PRICE_SOURCE,
     SELLER_VOLUME_SOURCE,
     enrich_product,
 )
+from fuellake.sources.tables import ROW_FILE, ROW_INDEX
 
 NOT_INFORMED = "NAO INFORMADA"
 # Default product of an annual sales file whose row has no label, by file name.
 SALES_FILE_PRODUCTS = (("gasolina", "GASOLINA C"), ("etanol", "ETANOL HIDRATADO"))
 
 
+# What identifies a record of each typed table.
+NATURAL_KEYS = {
+    "silver_prices": ("tax_id", "label", "observed_on"),
+    "silver_seller_volumes": ("month", "state", "label", "seller_key"),
+    "silver_locality_sales": ("code", "product", "year"),
+    "silver_outlets": ("tax_id", "state", "brand"),
+}
+
+
+def _identity(raw: DataFrame) -> list[str]:
+    """The columns that tell where a raw row stands in its file, if it has them."""
+    return [c for c in (ROW_FILE, ROW_INDEX) if c in raw.columns]
+
+
 def _years(c, first_year: int, last_year: int):
     return F.year(c).between(first_year, last_year)
 
@@ -87,7 +102,7 @@ def silver_prices(
     # the row identity, so the survivor does not depend on file layout.
     flagged = flag_repeated_and_survivor(
         matched,
-        ["tax_id", "label", "observed_on"],
+        NATURAL_KEYS["silver_prices"],
         [
             F.col("source_file"),
             *nulls_last(F.col("price")),
@@ -129,12 +144,13 @@ def typed_seller_volumes(raw: DataFrame) -> DataFrame:
         F.col("vendedor"),
         match_key("vendedor").alias("seller_key"),
         parse_decimal("qtd_produto_liquido").alias("volume"),
+        *_identity(raw),
     )
 
 
 def seller_volume_rejects(raw: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Rows kept out of the typed table: no readable month, or a month outside the years."""
-    typed = typed_seller_volumes(raw)
+    typed = typed_seller_volumes(raw).drop(ROW_FILE, ROW_INDEX)
     kept = F.coalesce(_years(F.col("month"), first_year, last_year), F.lit(False))
     return typed.where(~kept).withColumn(
         "reason",
@@ -154,7 +170,7 @@ def silver_seller_volumes(
     """Typed monthly seller volumes of the analysed years, flagged, repeats kept."""
     typed = typed_seller_volumes(raw).where(_years(F.col("month"), first_year, last_year))
     typed = enrich_product(typed, products, SELLER_VOLUME_SOURCE, max_rows=max_rows)
-    flagged = flag_repeated(typed, ["month", "state", "label", "seller_key"])
+    flagged = flag_repeated(typed, NATURAL_KEYS["silver_seller_volumes"])
     return flagged.select(
         "month",
         F.year("month").alias("year"),
@@ -204,9 +220,10 @@ def silver_locality_sales(
         _sales_label().alias("label"),
         parse_decimal("vendas").alias("volume"),
         F.col("source_file"),
+        *_identity(raw),
     ).where(F.col("year").between(first_year, last_year))
     typed = enrich_product(typed, products, LOCALITY_SALES_SOURCE, max_rows=max_rows)
-    flagged = flag_repeated(typed, ["code", "product", "year"])
+    flagged = flag_repeated(typed, NATURAL_KEYS["silver_locality_sales"])
     return flagged.select(
         "year",
         "state",
@@ -236,8 +253,9 @@ def silver_outlets(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("bandeira"), F.lit(NOT_INFORMED)).alias("brand"),
         parse_date("datapublicacao").alias("published_on"),
         parse_date("datavinculacao").alias("linked_on"),
+        *_identity(raw),
     )
-    flagged = flag_repeated(typed, ["tax_id", "state", "brand"])
+    flagged = flag_repeated(typed, NATURAL_KEYS["silver_outlets"])
     return flagged.select(
         "snapshot_date",
         "tax_id",
@@ -252,8 +270,22 @@ def silver_outlets(raw: DataFrame) -> DataFrame:
     )
 
 
+def key_counts(keyed: DataFrame, table_name: str) -> DataFrame:
+    """One row per distinct ``key_hash`` of a typed table, with its number of rows."""
+    return keyed.groupBy("key_hash").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(table_name).alias("table_name"), "key_hash", "rows"
+    )
+
+
+def with_key_hash(typed: DataFrame, table_name: str) -> DataFrame:
+    """A typed table with the hash of its natural key on every row."""
+    return typed.withColumn("key_hash", key_hash(*NATURAL_KEYS[table_name]))
+
+
 __all__ = [
+    "NATURAL_KEYS",
     "NOT_INFORMED",
+    "key_counts",
     "lookup_join",
     "seller_volume_rejects",
     "silver_locality_sales",
@@ -262,4 +294,5 @@ __all__ = [
     "silver_seller_volumes",
     "typed_seller_volumes",
     "week_start",
+    "with_key_hash",
 ]

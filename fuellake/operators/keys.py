@@ -1,10 +1,11 @@
-"""Key-level helpers: duplicate flags, one survivor per key, checked lookups.
+"""Key-level helpers: key hashes, duplicate flags, one survivor per key, checked lookups.
 
 Duplicate flags and survivors are computed with a partially aggregated
 ``groupBy`` on the key, joined back to the rows. Unlike a window over the
 key, this never sorts a hot key inside one task: map-side combining shrinks
-every key to one row per task before the shuffle. In the join back, the rows of
-a hot key still meet in one task.
+every key to one row per task before the shuffle. Only repeated keys are joined
+back, and those with the most rows reach them by broadcast, so the rows of a hot
+key stay spread as well.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import types as T
 
 from fuellake.sources.tables import ROW_FILE, ROW_INDEX
 
+# Keys that reach their rows by broadcast: at most so many, each with at least so many rows.
+HOT_KEYS = 10_000
+HOT_ROWS = 100_000
+
 
 def _filler(data_type: T.DataType) -> Column:
     """Any non-null value of the type; it stands for null next to a null flag."""
@@ -53,13 +58,46 @@ def _with_join_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list
     return df.select("*", *cols), names
 
 
+def key_hash(*parts: str | Column) -> Column:
+    """Lower-case hex SHA-256 of a row key, the same for equal keys of any table.
+
+    Each part is written as its length in bytes, a colon and its text, a null
+    part as ``-``, so that no two keys are written alike: ``('a', None, 'b')`` gives
+    the hash of ``1:a-1:b``.
+    """
+    texts = [(F.col(p) if isinstance(p, str) else p).cast("string") for p in parts]
+    written = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.sha2(F.concat(*written), 256)
+
+
+def _join_repeated(keyed: DataFrame, per_key: DataFrame, join_keys: Sequence[str]) -> DataFrame:
+    """Add ``_facts``, the row of ``per_key`` with its ``_key_rows``, to the rows of repeated keys; null elsewhere.
+
+    The ``HOT_KEYS`` keys with the most rows are broadcast. Any further key holds
+    less than one in ``HOT_KEYS`` of all rows and is joined by a shuffle, in which the
+    rows that already have their facts are dealt by their place in the input.
+    """
+    facts = F.struct(*[c for c in per_key.columns if c not in join_keys])
+    repeated = per_key.where("_key_rows > 1").select(*join_keys, facts.alias("_facts"))
+    hot = (
+        repeated.where(F.col("_facts._key_rows") >= HOT_ROWS)
+        .orderBy(F.desc("_facts._key_rows"), *join_keys)
+        .limit(HOT_KEYS)
+        .withColumnRenamed("_facts", "_hot")
+    )
+    identity = [c for c in (ROW_FILE, ROW_INDEX) if c in keyed.columns] or keyed.columns
+    place = F.when(F.col("_hot").isNull(), 0).otherwise(F.pmod(F.xxhash64(*identity), F.lit(HOT_KEYS)) + 1)
+    rows = keyed.join(F.broadcast(hot), list(join_keys), "left").withColumn("_place", place.cast("long"))
+    # 0 for any count. A literal would turn the place from a join key into a filter, and the hot rows would meet again.
+    rest = repeated.withColumn("_place", F.shiftright("_facts._key_rows", 62))
+    return rows.join(rest, [*join_keys, "_place"], "left").withColumn("_facts", F.coalesce("_hot", "_facts"))
+
+
 def flag_repeated(df: DataFrame, keys: Sequence[str], flag: str = "is_duplicate") -> DataFrame:
     """Flag every row whose key occurs more than once, the first included; drop nothing."""
     keyed, join_keys = _with_join_keys(df, keys)
     counts = keyed.groupBy(*join_keys).agg(F.count(F.lit(1)).alias("_key_rows"))
-    return keyed.join(counts, join_keys, "left").select(
-        *df.columns, (F.col("_key_rows") > 1).alias(flag)
-    )
+    return _join_repeated(keyed, counts, join_keys).select(*df.columns, F.col("_facts").isNotNull().alias(flag))
 
 
 def nulls_last(c: Column) -> list[Column]:
@@ -89,10 +127,10 @@ def flag_repeated_and_survivor(
     best = keyed.groupBy(*join_keys).agg(
         F.count(F.lit(1)).alias("_key_rows"), F.min("_rank").alias("_best")
     )
-    return keyed.join(best, join_keys, "left").select(
+    return _join_repeated(keyed, best, join_keys).select(
         *df.columns,
-        (F.col("_key_rows") > 1).alias(duplicate_flag),
-        (F.col("_rank") == F.col("_best")).alias(survivor_flag),
+        F.col("_facts").isNotNull().alias(duplicate_flag),
+        F.coalesce(F.col("_rank") == F.col("_facts._best"), F.lit(True)).alias(survivor_flag),
     )
 
 

@@ -41,8 +41,8 @@ PROFILED_RAW_TABLES = (
     "attribute_dictionary",
     "expected_inputs",
 )
-# Raw tables whose rows need a stable identity to pick one row among repeats.
-IDENTIFIED = ("fuel_prices", "locality_sales")
+# Raw tables whose rows need a stable identity, to pick one among repeats or to deal the rows of a hot key.
+IDENTIFIED = ("fuel_prices", "seller_volumes", "locality_sales", "outlet_registry")
 
 
 class FuelModel:

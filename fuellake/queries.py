@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuellake.config import Settings
-from fuellake.operators import deliveries
+from fuellake.operators import conform, deliveries
 from fuellake.plans import pipelines, vintages
 from fuellake.plans.model import FuelModel
 from fuellake.plans.store import TableStore, configured_shared_folder, default_lake_root, file_status
@@ -97,6 +97,19 @@ def silver_outlets(spark: SparkSession, folder: str) -> DataFrame:
     return store(spark, folder).publish("silver_outlets", model(spark, folder).silver_outlets)
 
 
+def natural_key_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash and number of rows of every natural key; the typed tables are written with the hash on each row.
+
+    Equal keys have equal hashes in every table, batch and rebuild, so a record can
+    be followed through all of them.
+    """
+    m, tables, counts = staged_model(spark, folder), store(spark, folder), []
+    for name in conform.NATURAL_KEYS:
+        keyed = tables.publish(f"keyed_{name}", conform.with_key_hash(getattr(m, name), name))
+        counts.append(conform.key_counts(keyed, name))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def locality_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How raw locality names of the price survey matched the locality dimension."""
     return model(spark, folder).locality_match_audit

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from fuellake.operators.keys import flag_repeated, flag_repeated_and_survivor, nulls_last
+from fuellake import queries as q
+from fuellake.operators import keys
+from fuellake.operators.conform import NATURAL_KEYS
+from fuellake.operators.keys import flag_repeated, flag_repeated_and_survivor, key_hash, nulls_last
 from fuellake.sources.tables import with_row_identity
 
 SCHEMA = "k string, source_file string, price decimal(20,3), note string"
@@ -43,3 +48,50 @@ def test_null_keys_count_as_one_group(spark):
     df = spark.createDataFrame([(None, 1), (None, 2), ("x", 3)], "k string, v int")
     got = {r["v"]: r["is_duplicate"] for r in flag_repeated(df, ["k"]).collect()}
     assert got == {1: True, 2: True, 3: False}
+
+
+def test_rows_of_a_hot_key_stay_spread_and_keep_their_flags(spark, monkeypatch, tmp_path):
+    rows = [("hot" if i % 3 == 0 else f"k{i % 400}", f"f{i % 5}", Decimal(i % 7), "n") for i in range(3000)]
+    spark.createDataFrame(rows, SCHEMA).repartition(6).write.parquet(f"{tmp_path}/rows")
+    df = spark.read.parquet(f"{tmp_path}/rows")
+    plain = sorted(flagged(df).drop("_row_file", "_row_index").collect())
+    monkeypatch.setattr(keys, "HOT_ROWS", 100)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        out = flagged(df)
+        found = out.select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [(r["k"], r["is_duplicate"]) for r in sorted(found)] == [(r["k"], r["is_duplicate"]) for r in plain]
+    assert sum(r["is_survivor"] for r in found) == len({r["k"] for r in found})
+    tasks = [r["task"] for r in found if r["k"] == "hot"]
+    assert max(tasks.count(t) for t in set(tasks)) < len(tasks) / 3
+
+
+def test_key_hash_tells_nulls_and_borders_apart(spark):
+    parts = [("a", None, "b"), ("a", "b", None), ("ab", "", None), ("a", "b", ""), ("é1:", "", "")]
+    found = spark.createDataFrame(parts, "x string, y string, z string").select(key_hash("x", "y", "z").alias("h"))
+    written = ["1:a-1:b", "1:a1:b-", "2:ab0:-", "1:a1:b0:", "4:é1:0:0:"]
+    assert [r["h"] for r in found.collect()] == [hashlib.sha256(w.encode()).hexdigest() for w in written]
+    dated = spark.createDataFrame([(date(2024, 2, 1), 7)], "d date, n int").select(key_hash("d", "n").alias("h"))
+    assert dated.first()["h"] == hashlib.sha256(b"10:2024-02-011:7").hexdigest()
+
+
+def test_natural_keys_of_the_typed_tables(spark, odd):
+    counts = q.natural_key_hash(spark, odd)
+    found = {(r["table_name"], r["key_hash"]): r["rows"] for r in counts.collect()}
+    assert len(found) == counts.count()
+    for name, columns in NATURAL_KEYS.items():
+        expected, repeated = {}, {}
+        for row in getattr(q.model(spark, odd), name).collect():
+            parts = [None if row[c] is None else str(row[c]) for c in columns]
+            written = "".join("-" if p is None else f"{len(p.encode())}:{p}" for p in parts)
+            digest = name, hashlib.sha256(written.encode()).hexdigest()
+            expected[digest] = expected.get(digest, 0) + 1
+            repeated[digest] = row["is_duplicate"]
+        assert {k: n for k, n in found.items() if k[0] == name} == expected
+        assert all((n > 1) == repeated[k] for k, n in expected.items())
