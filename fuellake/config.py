@@ -35,6 +35,8 @@ class Settings:
     top_n_leaders: int = 3
     share_sum_tolerance: Decimal = Decimal("0.01")
     top_values: int = 5
+    # Rows of each table that a quick profile looks at.
+    profile_sample_rows: int = 100_000
     # Lookup tables at or below this many rows are broadcast to every task.
     broadcast_max_rows: int = 200_000
     company_groups: tuple[str, ...] | None = field(default=None)

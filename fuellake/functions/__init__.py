@@ -11,7 +11,6 @@ from fuellake.functions.parse import (
 )
 from fuellake.functions.stats import exact_quantiles, ratio, round_half_away, round_ratio
 from fuellake.functions.text import (
-    MARKED_CAPITALS,
     UNBRANDED_LABEL,
     clean_text,
     digits_only,
@@ -20,7 +19,6 @@ from fuellake.functions.text import (
 )
 
 __all__ = [
-    "MARKED_CAPITALS",
     "DECIMAL_TYPE",
     "UNBRANDED_LABEL",
     "clean_text",

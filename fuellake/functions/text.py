@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Capital letters with marks that the source files use, by their plain letter.
-MARKED_CAPITALS = {"A": "ÁÀÃÂÄ", "E": "ÉÈÊË", "I": "ÍÌÎÏ", "O": "ÓÒÕÔÖ", "U": "ÚÙÛÜ", "C": "Ç", "N": "Ñ"}
+# Capital letters with marks that the source files use, and the plain letters they stand for.
+MARKED = "ÁÀÃÂÄÉÈÊËÍÌÎÏÓÒÕÔÖÚÙÛÜÇÑ"
+PLAIN = "AAAAAEEEEIIIIOOOOOUUUUCN"
 
 # The unbranded retail label, after cleaning.
 UNBRANDED_LABEL = "BANDEIRA BRANCA"
@@ -26,10 +27,7 @@ def clean_text(c: str | Column) -> Column:
     Inner spaces and punctuation are kept, so ``" São  João "`` becomes
     ``"SAO  JOAO"``.
     """
-    marked = "".join(MARKED_CAPITALS.values())
-    plain = "".join(letter * len(group) for letter, group in MARKED_CAPITALS.items())
-    capitals = F.upper(F.ifnull(col_of(c), F.lit("")))
-    return F.btrim(F.translate(capitals, marked, plain))
+    return F.trim(F.translate(F.upper(F.coalesce(col_of(c), F.lit(""))), MARKED, PLAIN))
 
 
 def match_key(c: str | Column) -> Column:
@@ -38,7 +36,7 @@ def match_key(c: str | Column) -> Column:
     Unifies spellings of one company: ``Açaí Energia S.A.`` and
     ``ACAI  ENERGIA S/A`` both give ``ACAI ENERGIA S A``.
     """
-    return F.array_join(F.regexp_extract_all(clean_text(c), F.lit("[A-Z0-9]+"), F.lit(0)), " ")
+    return F.trim(F.regexp_replace(clean_text(c), "[^A-Z0-9]+", " "))
 
 
 def digits_only(c: str | Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from fuellake.functions import round_ratio
 
 TOP_BUCKETS = 64
+ROW_HASH = "__row_hash"
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 UNORDERED = (T.ArrayType, T.MapType, T.StructType, T.BinaryType)
 
@@ -46,6 +47,37 @@ def _exact_text(field: T.StructField, value: Column, time_zone: str) -> Column:
     return _as_text(field, value, time_zone)
 
 
+def least_hash_sample(df: DataFrame, rows: int) -> DataFrame:
+    """The ``rows`` rows of least hash, or the whole table if it has no more.
+
+    The same rows come out however the table is split, since only their values
+    count; of exact copies as many are taken as still fit. The limit is found 16 bits
+    of the hash at a time: every pass sends one count per task and value of these
+    bits, so no task sorts or holds the sample.
+    """
+    if rows < 1:
+        raise ValueError("a sample needs at least one row")
+    texts = [F.coalesce(F.to_json(F.struct(F.col(f"`{c}`").alias("v"))), F.lit("")) for c in df.columns]
+    hashed = df.withColumn(ROW_HASH, F.xxhash64(*texts))
+    within, wanted, prefix = hashed, rows, 0
+    for shift in (48, 32, 16, 0):
+        digit = F.shiftright(F.col(ROW_HASH), shift)
+        counts = sorted((r["d"], r["count"]) for r in within.groupBy(digit.alias("d")).count().collect())
+        if sum(n for _, n in counts) <= wanted:
+            # Only in the first pass: later ones look at more rows than are wanted.
+            return df
+        for prefix, n in counts:
+            if n > wanted:
+                break
+            wanted -= n
+        if not wanted:
+            return hashed.where(digit < prefix).drop(ROW_HASH)
+        within = within.where(digit == prefix)
+    # What is left are copies of one row.
+    below = hashed.where(F.col(ROW_HASH) < prefix)
+    return below.unionByName(hashed.where(F.col(ROW_HASH) == prefix).limit(wanted)).drop(ROW_HASH)
+
+
 def _table_profile(name: str, df: DataFrame, time_zone: str) -> DataFrame:
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -122,6 +154,18 @@ def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     )
 
 
+def sampled_column_profile(spark: SparkSession, tables: Mapping[str, DataFrame], rows: int) -> DataFrame:
+    """``column_profile`` from at most ``rows`` rows of each table (see ``least_hash_sample``).
+
+    ``rows`` and all other figures are those of the sample. ``profile_mode`` is
+    ``full`` where the sample is the whole table, else ``sample``.
+    """
+    samples = {name: least_hash_sample(df, rows) for name, df in tables.items()}
+    whole = [name for name, df in tables.items() if samples[name] is df]
+    mode = F.when(F.col("table_name").isin(whole), "full").otherwise("sample")
+    return column_profile(spark, samples).withColumn("profile_mode", mode)
+
+
 def top_categories(spark: SparkSession, tables: Mapping[str, DataFrame], k: int = 5) -> DataFrame:
     """The k most frequent values of each text or boolean column as 'value (count)' joined by ' | '."""
     tz = spark.conf.get("spark.sql.session.timeZone")

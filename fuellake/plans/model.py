@@ -429,6 +429,11 @@ class FuelModel:
     def column_profile(self, tables: dict[str, DataFrame] | None = None) -> DataFrame:
         return profile.column_profile(self.spark, tables or self.raw_profile_tables())
 
+    def sampled_column_profile(self, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+        return profile.sampled_column_profile(
+            self.spark, tables or self.raw_profile_tables(), self.settings.profile_sample_rows
+        )
+
     def top_categories(self, tables: dict[str, DataFrame] | None = None) -> DataFrame:
         return profile.top_categories(
             self.spark, tables or self.raw_profile_tables(), self.settings.top_values

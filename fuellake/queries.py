@@ -11,6 +11,7 @@ the latest batch of each source and the years 2022-2024.
 from __future__ import annotations
 
 import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -351,6 +352,11 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return model(spark, folder).column_profile()
 
 
+def sampled_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Quick profile of the raw tables from a bounded, repeatable sample of each."""
+    return model(spark, folder).sampled_column_profile()
+
+
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Five most frequent values of each text or boolean column."""
     return model(spark, folder).top_categories()
@@ -497,22 +503,30 @@ def survey_registry_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- streams ----------------------------------------------------------------------
-def _stream_folder(spark: SparkSession, folder: str, name: str) -> str:
-    """Where a stream over the price table keeps its progress and output.
+def _stream_folder(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """The price table's path, and where a stream over it keeps its progress and output.
 
-    A folder of files grows, and its stream goes on. A single file can only be
-    replaced: another size or time makes it a new source, read from the start.
+    New files are read by the stream where it stopped. Once a file that it has read
+    is gone or replaced, its output no longer stands for the table, so it starts
+    anew in a folder of its own.
     """
-    status = file_status(spark, f"{folder.rstrip('/')}/fuel_prices.parquet")
-    source = f"-{status.getLen()}-{status.getModificationTime()}" if status and status.isFile() else ""
-    return f"{default_lake_root(spark, folder)}/streams/{name}{source}"
+    source = f"{folder.rstrip('/')}/fuel_prices.parquet"
+    known = TableStore(spark, f"{default_lake_root(spark, folder)}/streams")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    present = files.select("path", "length", "modificationTime")
+    run = uuid.uuid4().hex
+    if known.exists(name):
+        read = known.read(name)
+        if read.join(present, present.columns, "left_anti").isEmpty():
+            run = read.first()["run"]
+    known.publish(name, present.withColumn("run", F.lit(run)))
+    return source, f"{known.root}/{name}-{run}"
 
 
 def price_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the price table as a file stream, exactly once, and return what was written."""
-    source = f"{folder.rstrip('/')}/fuel_prices.parquet"
+    source, base = _stream_folder(spark, folder, "price_file_stream")
     schema = spark.read.parquet(source).schema
-    base = _stream_folder(spark, folder, "price_file_stream")
     query = price_streams.start_price_file_stream(
         price_streams.read_price_stream(spark, source, schema), f"{base}/output", f"{base}/checkpoint"
     )
@@ -522,9 +536,8 @@ def price_file_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_price_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running price counts per state, month and label kept in checkpointed stream state."""
-    source = f"{folder.rstrip('/')}/fuel_prices.parquet"
+    source, base = _stream_folder(spark, folder, "state_price_stream")
     schema = spark.read.parquet(source).schema
-    base = _stream_folder(spark, folder, "state_price_stream")
     query = price_streams.start_state_price_stream(
         price_streams.read_price_stream(spark, source, schema), f"{base}/output", f"{base}/checkpoint"
     )

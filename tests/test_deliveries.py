@@ -6,6 +6,7 @@ import datetime as dt
 
 from fuellake import queries as q
 from fuellake.operators import deliveries
+from fuellake.sources.tables import SOURCE_TABLES
 
 EARLY, LATE = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
 
@@ -56,3 +57,12 @@ def test_latest_vintage_equals_the_state_month_mart(spark, tiny):
     assert latest.exceptAll(mart).count() == 0 and mart.exceptAll(latest).count() == 0
     assert vintages.select("batch_id").distinct().count() == 2
     assert vintages.where("NOT is_latest AND net_volume_change IS NOT NULL").count() == 0
+
+
+def test_equal_deliveries_change_nothing(spark, tmp_path):
+    for name in SOURCE_TABLES:
+        rows = [(b, t, "f", v) for b, t in (("b1", EARLY), ("b2", LATE)) for v in "AAB"]
+        frame = spark.createDataFrame(rows, "batch_id string, loaded_at timestamp, source_file string, v string")
+        frame.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = q.delivery_changes(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in found) == [(n, "f", 3, 3, 3, 0, 0) for n in sorted(SOURCE_TABLES)]

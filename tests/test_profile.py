@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fuellake.operators.profile import column_profile, top_categories
+from fuellake.operators.profile import column_profile, least_hash_sample, sampled_column_profile, top_categories
 
 
 def test_profile_and_top_values_of_the_worked_column(spark):
@@ -24,3 +24,20 @@ def test_empty_table_profile(spark):
     assert prof["c"]["rows"] == 0 and prof["c"]["null_pct"] == 0.0 and prof["c"]["min_value"] is None
     tops = {r["column_name"]: r["top_values"] for r in top_categories(spark, {"t": df}).collect()}
     assert tops == {"c": None, "flag": None}
+
+
+def test_sample_is_the_same_for_any_partitioning(spark):
+    rows = [(i % 400, None if i % 7 == 0 else f"v{i % 300}") for i in range(2000)] + [(-1, "copy")] * 1000
+    df = spark.createDataFrame(rows, "n int, s string")
+    for size in (1, 10, 700, 1999):
+        samples = [sorted(map(str, least_hash_sample(df.repartition(k), size).collect())) for k in (1, 7)]
+        assert len(samples[0]) == size and samples[0] == samples[1]
+    assert least_hash_sample(df, 3000) is df
+
+
+def test_profile_names_its_mode(spark):
+    tables = {"big": spark.range(50), "small": spark.range(5), "none": spark.range(0)}
+    found = {r["table_name"]: r for r in sampled_column_profile(spark, tables, 10).collect()}
+    assert {k: (r["profile_mode"], r["rows"], r["distinct_values"]) for k, r in found.items()} == {
+        "big": ("sample", 10, 10), "small": ("full", 5, 5), "none": ("full", 0, 0),
+    }

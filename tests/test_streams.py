@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from fuellake import queries as q
 from fuellake.streaming import prices as streams
 
 
@@ -42,3 +43,15 @@ def test_state_stream_counts_late_rows_into_their_month(spark):
     r = row[0]
     assert (r["state"], r["label"], r["rows"], r["priced"]) == ("SP", "GASOLINA", 3, 2)
     assert float(r["max_price"]) == 1005.5 and float(r["min_price"]) == 5.49
+
+
+def test_a_replaced_table_is_read_from_the_start(spark, tiny, tmp_path):
+    table = spark.read.parquet(f"{tiny}/fuel_prices.parquet")
+    path = f"{tmp_path}/fuel_prices.parquet"
+    table.limit(5).write.parquet(path)
+    assert q.price_file_stream(spark, str(tmp_path)).count() == 5
+    table.limit(3).write.mode("append").parquet(path)
+    assert q.price_file_stream(spark, str(tmp_path)).count() == 8
+    table.limit(2).write.mode("overwrite").parquet(path)
+    assert q.price_file_stream(spark, str(tmp_path)).count() == 2
+    assert q.state_price_stream(spark, str(tmp_path)).selectExpr("coalesce(sum(rows), 0) AS n").first()["n"] <= 2
