@@ -41,15 +41,20 @@ REMEMBERED_WORDS = 2_000_000
 
 # A space that isn't followed by a word. Elsewhere a space always starts a new word.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+# A text without loose spaces in parts that the tokenizer never merges: a word with the space
+# before it, the sign or line end after it, or else everything up to the next space.
+WORDS = re.compile(
+    r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\s.,;:!?]|\Z)|[.,;:!?](?=[ \n]|\Z)|\n(?=\S)| ?[^ ]+"
+)
 
 
 class WordwiseEncoder:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
-    The tokenizer never merges across the start of a ``space + non-space``
-    pair, so a text's ids are those of its pieces cut before single spaces.
-    Texts with other spaces are encoded whole, and so are those that hold the text
-    of a special token, unless ``plain`` makes that ordinary text.
+    The tokenizer parts letters, signs and white space before it merges, so a
+    text's ids are those of its ``WORDS``. Texts with loose spaces are encoded whole,
+    and so are those that hold the text of a special token, unless ``plain`` makes
+    that ordinary text.
     """
 
     def __init__(self, tokenizer_file: str, plain: bool = False):
@@ -90,11 +95,9 @@ class WordwiseEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text as little-endian 32-bit integers."""
-        if LOOSE_SPACE.search(text) or "\0" in text or any(t in text for t in self.special):
+        if LOOSE_SPACE.search(text) or any(t in text for t in self.special):
             return self.whole(text)
-        words = text.replace(" ", "\0 ").split("\0")
-        if not words[0]:
-            del words[0]
+        words = WORDS.findall(text)
         known = self.known
         new = set(words).difference(known)
         if new:
