@@ -7,7 +7,7 @@ search along its diagonals, so that all pieces take the same number of steps and
 side by side in numpy. A group that such a cut divides is put together from both
 pieces, as the ends are numbered through.
 
-Neither tokenizer merges across the start of a word, so each distinct word is aligned
+Neither tokenizer merges letters with signs or white space after them, so each distinct word is aligned
 once by a worker.
 """
 
@@ -21,16 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuellake.llm.common import written
-from fuellake.llm.token_files import LOOSE_SPACE, WordwiseEncoder
+from fuellake.llm.token_files import LOOSE_SPACE, WORDS, WordwiseEncoder
 
 # Steps of each piece of the merge path.
 STEPS = 64
 # Distinct words that a Python worker remembers (about 400 bytes each) before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 # Texts aligned together, and rows handed on at once.
-TEXTS_AT_ONCE = 500
-# A single space that starts a word.
-WORD_START = re.compile(r"(?<! ) (?=\S)")
+TEXTS_AT_ONCE = 200
+# Before a single space that starts a word.
+WORD_START = re.compile(r"(?<! )(?= \S)")
+# What a piece must not hold if texts are to be cut into words.
+ACROSS_WORDS = re.compile(r"[^▁]▁|[A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]|[^▁]\n|\n.")
 
 SCHEMA = "n_a long, n_b long, groups string, links array<int>"
 
@@ -90,6 +92,8 @@ class Aligner:
         self.a_size = np.zeros(max(a_bytes) + 1, "int64")
         self.a_size[list(a_bytes)] = [*map(len, a_bytes.values())]
         self.b_size = np.array([*map(len, self.b_bytes)])
+        if any(ACROSS_WORDS.search(self.b.id_to_piece(i)) for i in range(len(self.b_bytes)) if not self.b.is_control(i)):
+            raise ValueError("the model has pieces that go on across the end of a word")
         # Only a token and an ending of it can be linked, so the letters of both vocabularies bound the pairs.
         a_of, b_of = {}, {}
         for i, raw in a_bytes.items():
@@ -103,15 +107,15 @@ class Aligner:
         self.known: dict[str, tuple | None] = {}
 
     def _learn(self, words: list[str]) -> None:
-        """Align new words, each with the space before it; None if their bytes don't come back."""
+        """Align new words, which hold the space before them; None if their bytes don't come back."""
         import numpy as np
 
-        spaced = [" " + w for w in words]
-        self.a.known.clear()
-        self.a.learn(spaced)
-        a_raw = [self.a.known[w] for w in spaced]
-        b_ids = self.b.encode(words, num_threads=1)
-        right = [b"".join(map(self.b_bytes.__getitem__, ids)) == w.encode("utf-8", "replace") for ids, w in zip(b_ids, spaced)]
+        self.a.learn(words)
+        a_raw = [*map(self.a.known.pop, words)]
+        # The model puts a space first. Behind a line end, which is a piece of its own, a word has none.
+        b_ids = self.b.encode([w[1:] if w[0] == " " else "\n" + w for w in words], num_threads=1)
+        b_ids = [ids if w[0] == " " else ids[2:] for w, ids in zip(words, b_ids)]
+        right = [b"".join(map(self.b_bytes.__getitem__, ids)) == w.encode("utf-8", "replace") for ids, w in zip(b_ids, words)]
         self.known.update((w, None) for w, ok in zip(words, right) if not ok)
         words = [w for w, ok in zip(words, right) if ok]
         a_raw = [r for r, ok in zip(a_raw, right) if ok]
@@ -134,15 +138,9 @@ class Aligner:
 
     def align(self, texts: list[str | None]) -> list[tuple[int, int, str, bytes]]:
         """Per text: tokens of A and of B, the groups, and the links as 32-bit pair numbers."""
-        cut = []
-        for text in texts:
-            if not text:
-                cut.append([])
-            elif text[0] != " " and not LOOSE_SPACE.search(text):
-                cut.append(text.split(" "))
-            else:
-                words = WORD_START.split(" " + text)
-                cut.append(words[1:] if not words[0] else [words[0][1:], *words[1:]])
+        spaced = [" " + text if text else "" for text in texts]
+        cut = [(WORD_START.split(t) if LOOSE_SPACE.search(t) else WORDS.findall(t)) if t else [] for t in spaced]
+        cut = [words if not words or words[0] else words[1:] for words in cut]
         new = set().union(*cut).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
