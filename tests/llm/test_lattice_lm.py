@@ -6,6 +6,7 @@ import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -56,7 +57,17 @@ def test_scores_beat_the_word_unigram_on_held_out_texts(spark, monkeypatch):
     assert len(got) == len(rows)
     held = [r for r in got.values() if r["held_out"]]
     assert {r["doc_id"] for r in held} == {i for i, _, _ in rows if zlib.crc32(str(i).encode()) % 5 == 1}
-    assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
+    # The word of 8,000 letters is far less likely than any unseen word of the base; it has no floor.
+    assert got[7]["held_out"] and math.isfinite(got[7]["score"]) and got[7]["score"] < -1000
+    usual = [r for r in held if r["doc_id"] != 7]
+    assert sum(r["score"] for r in usual) > sum(r["base_score"] for r in usual)
+    tokens = {i: [*(text or "").split(), None] for i, text, _ in rows}
+    seen = Counter(t for i, found in tokens.items() if not got[i]["held_out"] for t in found)
+    total = sum(seen.values())
+    for i, found in tokens.items():
+        base = sum(math.log10((seen[t] + 0.5) / (total + 0.5 * (len(seen) + 1))) for t in found)
+        assert got[i]["base_score"] == pytest.approx(base)
+        assert (got[i]["n_known"], got[i]["train_tokens"]) == (sum(t in seen for t in found), total)
     assert all(r["score"] < 0 for r in got.values())
     assert got[0]["n_tokens"] == 1 and got[3]["n_tokens"] == 1
 
