@@ -130,14 +130,25 @@ def value_counts(tables: Mapping[str, DataFrame], time_zone: str) -> DataFrame:
     )
 
 
-def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per (table, column): type, rows, missing values and percent, distinct values, min and max."""
+def merged_counts(counts: DataFrame) -> DataFrame:
+    """Counts of several slices of the same tables as one count per (table, column, value)."""
+    return counts.groupBy("table_name", "column_name", "categorical", "value").agg(F.sum("n").alias("n"))
+
+
+def column_profile(
+    spark: SparkSession, tables: Mapping[str, DataFrame], counts: DataFrame | None = None
+) -> DataFrame:
+    """Per (table, column): type, rows, missing values and percent, distinct values, min and max.
+
+    ``counts`` are the ``value_counts`` of the same tables, if they are at hand.
+    """
     tz = spark.conf.get("spark.sql.session.timeZone")
     profiles = None
     for name, df in tables.items():
         p = _table_profile(name, df, tz)
         profiles = p if profiles is None else profiles.unionByName(p)
-    distinct = value_counts(tables, tz).groupBy("table_name", "column_name").agg(
+    counts = value_counts(tables, tz) if counts is None else counts
+    distinct = counts.groupBy("table_name", "column_name").agg(
         F.count(F.lit(1)).alias("distinct_values")
     )
     joined = profiles.join(distinct, ["table_name", "column_name"], "left")
@@ -166,10 +177,15 @@ def sampled_column_profile(spark: SparkSession, tables: Mapping[str, DataFrame],
     return column_profile(spark, samples).withColumn("profile_mode", mode)
 
 
-def top_categories(spark: SparkSession, tables: Mapping[str, DataFrame], k: int = 5) -> DataFrame:
-    """The k most frequent values of each text or boolean column as 'value (count)' joined by ' | '."""
+def top_categories(
+    spark: SparkSession, tables: Mapping[str, DataFrame], k: int = 5, counts: DataFrame | None = None
+) -> DataFrame:
+    """The k most frequent values of each text or boolean column as 'value (count)' joined by ' | '.
+
+    ``counts`` are the ``value_counts`` of the same tables, if they are at hand.
+    """
     tz = spark.conf.get("spark.sql.session.timeZone")
-    counts = value_counts(tables, tz).where(F.col("categorical"))
+    counts = (value_counts(tables, tz) if counts is None else counts).where(F.col("categorical"))
     column = ["table_name", "column_name"]
     by_bucket = Window.partitionBy(*column, "_bucket").orderBy(F.col("n").desc(), F.col("value"))
     candidates = (

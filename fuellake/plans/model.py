@@ -426,23 +426,29 @@ class FuelModel:
             if getattr(self.raw, name) is not None
         }
 
-    def column_profile(self, tables: dict[str, DataFrame] | None = None) -> DataFrame:
-        return profile.column_profile(self.spark, tables or self.raw_profile_tables())
+    def column_profile(
+        self, tables: dict[str, DataFrame] | None = None, counts: DataFrame | None = None
+    ) -> DataFrame:
+        return profile.column_profile(self.spark, tables or self.raw_profile_tables(), counts)
 
     def sampled_column_profile(self, tables: dict[str, DataFrame] | None = None) -> DataFrame:
         return profile.sampled_column_profile(
             self.spark, tables or self.raw_profile_tables(), self.settings.profile_sample_rows
         )
 
-    def top_categories(self, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    def top_categories(
+        self, tables: dict[str, DataFrame] | None = None, counts: DataFrame | None = None
+    ) -> DataFrame:
         return profile.top_categories(
-            self.spark, tables or self.raw_profile_tables(), self.settings.top_values
+            self.spark, tables or self.raw_profile_tables(), self.settings.top_values, counts
         )
 
-    def attribute_catalog(self, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    def attribute_catalog(
+        self, tables: dict[str, DataFrame] | None = None, counts: DataFrame | None = None
+    ) -> DataFrame:
         tables = tables or self.raw_profile_tables()
         return profile.attribute_catalog(
-            self.column_profile(tables),
-            self.top_categories(tables),
+            self.column_profile(tables, counts),
+            self.top_categories(tables, counts),
             self.raw.table("attribute_dictionary"),
         )

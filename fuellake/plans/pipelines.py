@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuellake.config import Settings
+from fuellake.operators.profile import value_counts
 from fuellake.operators.quality import quality_summary
 from fuellake.plans.model import FuelModel
 from fuellake.plans.store import TableStore
@@ -131,8 +132,10 @@ def quality_run(model: FuelModel, store: TableStore) -> DataFrame:
     results = store.publish("quality_rule_results", model.rule_results())
     store.publish("quality_summary", quality_summary(results))
     tables = published_tables(store, list(SILVER_TABLES) + list(GOLD_TABLES))
-    store.publish("column_profile", model.column_profile(tables))
-    store.publish("attribute_catalog", model.attribute_catalog(tables))
+    zone = model.spark.conf.get("spark.sql.session.timeZone")
+    counts = store.publish("value_counts_of_build", value_counts(tables, zone))
+    store.publish("column_profile", model.column_profile(tables, counts))
+    store.publish("attribute_catalog", model.attribute_catalog(tables, counts))
     return store.read("quality_summary")
 
 

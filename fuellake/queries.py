@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fuellake.config import Settings
 from fuellake.operators import conform, deliveries
 from fuellake.plans import pipelines, vintages
+from fuellake.plans.counts import stored_value_counts
 from fuellake.plans.model import FuelModel
 from fuellake.plans.store import TableStore, configured_shared_folder, default_lake_root, file_status
 from fuellake.sources import bronze, headers, landing
@@ -363,8 +364,14 @@ def top_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attribute_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Column profiles joined to the data dictionary with defaults."""
-    return model(spark, folder).attribute_catalog()
+    """Column profiles joined to the data dictionary with defaults.
+
+    Values are counted once for both profiles, and only in deliveries that no
+    earlier run has counted.
+    """
+    m = model(spark, folder)
+    tables = m.raw_profile_tables()
+    return m.attribute_catalog(tables, stored_value_counts(store(spark, folder), tables))
 
 
 # -- landed files and loading ---------------------------------------------------
