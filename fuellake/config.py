@@ -25,6 +25,8 @@ class Settings:
     min_weeks: int = 4
     # Interquartile fence factor for price outliers.
     iqr_factor: Decimal = Decimal("1.5")
+    # Share of the gasoline price up to which ethanol is cheaper to drive on.
+    ethanol_parity: Decimal = Decimal("0.7")
     # Reconciliation: months needed for a full year, tolerance in percent.
     full_year_months: int = 12
     tolerance_pct: Decimal = Decimal("1")

@@ -192,6 +192,55 @@ def market_concentration(
     )
 
 
+def groups_of_sellers(shares: DataFrame, company_groups: DataFrame) -> DataFrame:
+    """``company_group`` of each seller in each month, by the classification valid on the month's first day.
+
+    ``company_groups`` has ``seller_key``, ``company_group``, ``valid_from`` and ``valid_to``;
+    a null date is open. Of several valid rows the latest counts, then the least name.
+    """
+    rows = company_groups.where(F.col("company_group").isNotNull())
+    valid = (F.coalesce(F.col("valid_from") <= F.col("month"), F.lit(True))) & (
+        F.coalesce(F.col("valid_to") >= F.col("month"), F.lit(True))
+    )
+    latest = F.struct(F.col("valid_from").isNull(), -F.unix_date("valid_from"), F.col("company_group").alias("name"))
+    months = shares.select("seller_key", "month").distinct()
+    return months.join(rows, "seller_key").where(valid).groupBy("seller_key", "month").agg(
+        F.min(latest)["name"].alias("company_group")
+    )
+
+
+def group_concentration(shares: DataFrame, company_groups: DataFrame) -> DataFrame:
+    """Concentration of every market by economic group beside that by seller.
+
+    Sellers of one group (see ``groups_of_sellers``) count as one; a seller without a
+    group stands for itself under its key. The gap between the two HHI is what common
+    ownership adds.
+    """
+    classified = shares.drop("company_group").join(
+        groups_of_sellers(shares, company_groups), ["seller_key", "month"], "left"
+    )
+    group = F.coalesce("company_group", "seller_key").alias("group")
+    volumes = classified.groupBy(*MARKET, group, F.col("company_group").isNull().alias("alone")).agg(
+        F.sum("volume_l").cast(VOLUME_SUM).alias("v")
+    )
+    v, total = F.col("v"), F.col("total")
+    by_group = volumes.groupBy(*MARKET).agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.sum(v.cast("double") * v.cast("double")).alias("squares"),
+        F.sum("v").alias("total"),
+        F.min(F.struct((-v).alias("less"), F.col("group"))).alias("leader"),
+    )
+    by_seller = market_concentration(shares).select(*MARKET, F.col("hhi").alias("seller_hhi"))
+    return by_group.join(by_seller, MARKET).select(
+        *MARKET,
+        "groups",
+        _hhi(F.col("squares"), total, F.col("groups")).alias("group_hhi"),
+        "seller_hhi",
+        F.col("leader.group").alias("leader_group"),
+        _pct(-F.col("leader.less"), total).alias("leader_share"),
+    )
+
+
 def _positive_company_volumes(seller_rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Positive monthly seller balances summed per group and company.
 

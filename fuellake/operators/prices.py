@@ -257,3 +257,41 @@ def brand_price_gap(prices: DataFrame) -> DataFrame:
         gap.alias("gap"),
         round_ratio(gap, F.col("branded_median"), 4).alias("relative_gap"),
     )
+
+
+def ethanol_parity(eligible: DataFrame, parity: Decimal = Decimal("0.7")) -> DataFrame:
+    """How often ethanol was the cheaper fuel to drive on, per state and month.
+
+    Ethanol takes a car about 70 % as far as gasoline, so it pays while its price is
+    at most ``parity`` times that of gasoline. Both prices must come from the same
+    station and day; of several prices of one product the least counts.
+    ``median_ratio`` is the lower median of ethanol over gasoline price.
+    """
+
+    def least_price(product: str) -> F.Column:
+        return F.min(F.when(F.col("product") == product, F.col("price")))
+
+    pairs = (
+        eligible.where((F.length("tax_id") == 14) & F.col("product").isin("ETHANOL_HYD", "GASOLINE_C"))
+        .groupBy("state", "tax_id", "observed_on")
+        .agg(least_price("ETHANOL_HYD").alias("ethanol"), least_price("GASOLINE_C").alias("gasoline"))
+        .where("ethanol IS NOT NULL AND gasoline IS NOT NULL")
+        .select(
+            "state",
+            F.trunc("observed_on", "month").alias("month"),
+            "tax_id",
+            (F.col("ethanol") <= F.col("gasoline") * F.lit(parity)).alias("pays"),
+            (F.col("ethanol").cast("double") / F.col("gasoline").cast("double")).alias("ratio"),
+        )
+    )
+    cell = ["state", "month"]
+    counts = pairs.groupBy(*cell).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_distinct("tax_id").alias("outlets"),
+        F.count_if("pays").alias("ethanol_pays"),
+    )
+    medians = exact_quantiles(pairs, cell, "ratio", {"median_ratio": "0.5"})
+    share = F.lit(100.0) * F.col("ethanol_pays") / F.col("pairs")
+    return counts.join(medians, cell).select(
+        *cell, "pairs", "outlets", "ethanol_pays", share.alias("ethanol_pays_pct"), "median_ratio"
+    )

@@ -84,6 +84,16 @@ def ref_company_group(company_groups: DataFrame) -> DataFrame:
     )
 
 
+def dated_company_groups(company_groups: DataFrame) -> DataFrame:
+    """Every row of the seller classification with its match key, group and validity dates."""
+    return company_groups.select(
+        match_key("vendedor_chave").alias("seller_key"),
+        F.col("grupo_economico").alias("company_group"),
+        parse_date("vigencia_inicio").alias("valid_from"),
+        parse_date("vigencia_fim").alias("valid_to"),
+    ).where(F.col("seller_key") != "")
+
+
 def enrich_product(
     df: DataFrame,
     products: DataFrame,

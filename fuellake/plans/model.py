@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuellake.config import Settings
-from fuellake.operators import conform, dimensions, gaps, market, marts, prices, references
+from fuellake.operators import conform, dimensions, gaps, market, marts, outlets, prices, references
 from fuellake.operators import profile, quality, reports
 from fuellake.operators.audit import locality_match_audit
 from fuellake.plans.store import TableStore
@@ -371,6 +371,16 @@ class FuelModel:
     def brand_price_gap(self) -> DataFrame:
         return prices.brand_price_gap(self.silver_prices)
 
+    def ethanol_parity(self) -> DataFrame:
+        return prices.ethanol_parity(self.price_eligible, self.settings.ethanol_parity)
+
+    def group_concentration(self) -> DataFrame:
+        dated = references.dated_company_groups(self.raw.table("company_groups"))
+        return market.group_concentration(self.market_share, dated)
+
+    def outlet_history(self) -> DataFrame:
+        return outlets.outlet_history(resolve_columns(self.raw.table("outlet_registry"), "outlet_registry"))
+
     # -- gaps between sources and maps -------------------------------------
     def mapping_gaps(self) -> DataFrame:
         return gaps.mapping_gaps(

@@ -317,6 +317,21 @@ def brand_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     return staged_model(spark, folder).brand_price_gap()
 
 
+def ethanol_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """How often ethanol was cheaper to drive on than gasoline, per state and month."""
+    return staged_model(spark, folder).ethanol_parity()
+
+
+def group_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly market concentration by economic group beside that by seller."""
+    return model(spark, folder).group_concentration()
+
+
+def outlet_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Brands, arrivals and departures of every station over all registry deliveries."""
+    return model(spark, folder).outlet_history()
+
+
 # -- quality --------------------------------------------------------------------
 def price_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The six price quality rules."""
