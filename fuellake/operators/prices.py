@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuellake.functions import UNBRANDED_LABEL, clean_text, exact_quantiles, round_ratio
@@ -295,3 +295,41 @@ def ethanol_parity(eligible: DataFrame, parity: Decimal = Decimal("0.7")) -> Dat
     return counts.join(medians, cell).select(
         *cell, "pairs", "outlets", "ethanol_pays", share.alias("ethanol_pays_pct"), "median_ratio"
     )
+
+
+def matched_price_index(eligible: DataFrame) -> DataFrame:
+    """Monthly price index per state and main product from stations surveyed in both months.
+
+    ``change`` is the geometric mean of the price ratios of the ``matched`` stations,
+    each with its mean price of the month, against the latest earlier month that has
+    prices. ``index`` chains the changes from 100. Where no station matches, as in
+    the first month, it starts at 100 again; ``base_month`` is the month of that start.
+    """
+    market = ["state", "product"]
+    stations = (
+        eligible.where(F.coalesce("is_main", F.lit(False)) & (F.length("tax_id") == 14))
+        .groupBy(*market, "tax_id", F.trunc("observed_on", "month").alias("month"))
+        .agg(_mean("price").alias("price"))
+    )
+    # One row per market and month.
+    in_order = Window.partitionBy(*market).orderBy("month")
+    months = stations.select(*market, "month").distinct().withColumn("before", F.lag("month").over(in_order))
+    earlier = stations.select(*market, "tax_id", F.col("month").alias("before"), F.col("price").alias("price_before"))
+    changes = (
+        stations.join(months.where("before IS NOT NULL"), [*market, "month"])
+        .join(earlier, [*market, "tax_id", "before"])
+        .groupBy(*market, "month")
+        .agg(F.count(F.lit(1)).alias("matched"), F.avg(F.ln(F.col("price") / F.col("price_before"))).alias("log_change"))
+    )
+    chained = months.join(changes, [*market, "month"], "left").withColumn(
+        "start", F.max(F.when(F.col("log_change").isNull(), F.col("month"))).over(in_order)
+    )
+    since_start = Window.partitionBy(*market, "start").orderBy("month")
+    return chained.select(
+        *market,
+        "month",
+        F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
+        F.exp("log_change").alias("change"),
+        (F.lit(100.0) * F.exp(F.coalesce(F.sum("log_change").over(since_start), F.lit(0.0)))).alias("index"),
+        F.col("start").alias("base_month"),
+    )

@@ -374,6 +374,9 @@ class FuelModel:
     def ethanol_parity(self) -> DataFrame:
         return prices.ethanol_parity(self.price_eligible, self.settings.ethanol_parity)
 
+    def matched_price_index(self) -> DataFrame:
+        return prices.matched_price_index(self.price_eligible)
+
     def group_concentration(self) -> DataFrame:
         dated = references.dated_company_groups(self.raw.table("company_groups"))
         return market.group_concentration(self.market_share, dated)

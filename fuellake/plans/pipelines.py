@@ -139,6 +139,34 @@ def quality_run(model: FuelModel, store: TableStore) -> DataFrame:
     return store.read("quality_summary")
 
 
+def analysis_run(model: FuelModel, store: TableStore, year: int, product: str) -> DataFrame:
+    """Write the result of every published analysis as a table for readers; rows per analysis.
+
+    ``year`` and ``product`` are those of the one-year comparisons of states. What
+    several analyses read is written first, so it is computed once.
+    """
+    for name in ("seller_volume", "mart_state_month", "mart_locality_year", "volume_reconciliation", "brand_network"):
+        setattr(model, name, store.publish(f"analysed_{name}", getattr(model, name)))
+    results = {
+        "top_sellers_month": model.top_sellers_month,
+        "top_sellers_year": model.top_sellers_year,
+        "group_share": model.group_share,
+        "concentration_year": model.concentration_year,
+        "price_summary_year": model.price_summary_year,
+        "indicator_extremes": lambda: model.indicator_extremes(year, product),
+        "price_top_bottom": lambda: model.price_top_bottom(year, product),
+        "market_series": model.market_series,
+        "price_correlations": model.price_correlations,
+        "reconciliation_report": model.reconciliation_report,
+        "coverage_rollup": model.coverage_rollup,
+        "comparable_localities": model.comparable_localities,
+        "top_brands": model.top_brands,
+    }
+    for name, analysis in results.items():
+        store.publish(name, analysis())
+    return _written(store, [*results]).withColumnRenamed("table_name", "analysis")
+
+
 def lake_refresh(
     spark: SparkSession,
     raw: RawTables,

@@ -322,6 +322,11 @@ def ethanol_parity(spark: SparkSession, folder: str) -> DataFrame:
     return staged_model(spark, folder).ethanol_parity()
 
 
+def matched_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Price index per state and main product that a changing survey sample doesn't move."""
+    return staged_model(spark, folder).matched_price_index()
+
+
 def group_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly market concentration by economic group beside that by seller."""
     return model(spark, folder).group_concentration()
@@ -587,6 +592,12 @@ def quality_run(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.quality_run(model(spark, folder), _pipeline_store(spark, folder, "model"))
 
 
+def analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every market, price, coverage and network analysis as a table; rows per analysis."""
+    tables = _pipeline_store(spark, folder, "analyses")
+    return pipelines.analysis_run(staged_model(spark, folder), tables, REPORT_YEAR, REPORT_PRODUCT)
+
+
 def lake_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Verify, load, rebuild and check a batch of the landed files; returns the quality summary."""
     raw = RawTables.from_folder(spark, folder)

@@ -7,9 +7,10 @@ from decimal import Decimal
 
 import pytest
 
+from fuellake import queries as q
 from fuellake.operators.market import group_concentration, market_share
 from fuellake.operators.outlets import outlet_history
-from fuellake.operators.prices import ethanol_parity
+from fuellake.operators.prices import ethanol_parity, matched_price_index
 
 JAN, FEB = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
 
@@ -63,3 +64,35 @@ def test_stations_through_four_deliveries(spark):
         (b, "b4"): ("b4", dt.date(2024, 4, 1), "", "APPEARED", True),
         (c, "b3"): ("b3", dt.date(2024, 3, 1), "X", "APPEARED", False),
     }
+
+
+def test_index_follows_stations_surveyed_in_both_months(spark):
+    a, b, c = "1" * 14, "2" * 14, "3" * 14
+    rows = [
+        (1, a, "4"), (1, b, "5"), (2, a, "5"), (2, b, "4"), (2, c, "9"), (4, a, "6"), (4, a, "4"), (4, c, "18"),
+        (5, b, "7"), (6, b, "7.7"), (6, "short", "1"),
+    ]
+    frame = spark.createDataFrame(
+        [("SP", "G", True, t, dt.date(2024, m, 3), Decimal(p)) for m, t, p in rows],
+        "state string, product string, is_main boolean, tax_id string, observed_on date, price decimal(20,3)",
+    )
+    got = [tuple(r)[2:] for r in matched_price_index(frame).orderBy("month").collect()]
+    month = lambda m: dt.date(2024, m, 1)
+    near = pytest.approx
+    assert got == [
+        (month(1), 0, None, near(100), month(1)),
+        (month(2), 2, near(1), near(100), month(1)),
+        (month(4), 2, near(2**0.5), near(100 * 2**0.5), month(1)),
+        (month(5), 0, None, near(100), month(5)),
+        (month(6), 1, near(1.1), near(110), month(5)),
+    ]
+
+
+def test_every_analysis_is_written_as_its_job_returns_it(spark, tiny):
+    found = {r["analysis"]: r["rows"] for r in q.analysis_run(spark, tiny).collect()}
+    assert len(found) == 13
+    for name in ("top_sellers_year", "price_top_bottom", "comparable_localities"):
+        job = getattr(q, name)(spark, tiny)
+        table = q._pipeline_store(spark, tiny, "analyses").read(name)
+        assert sorted(map(str, table.collect())) == sorted(map(str, job.collect()))
+        assert found[name] == job.count()
