@@ -88,7 +88,7 @@ class Aligner:
             else b"" if self.b.is_control(i) or self.b.is_unknown(i)
             else p.replace("▁", " ").encode()
             for i, p in enumerate(pieces)
-        ]
+        ]
         self.a_size = np.zeros(max(a_bytes) + 1, "int64")
         self.a_size[list(a_bytes)] = [*map(len, a_bytes.values())]
         self.b_size = np.array([*map(len, self.b_bytes)])

@@ -120,7 +120,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
             "shorter", "part", "concat(substring(word, 1, int(start)), substring(word, stop + 1)) AS outer",
             "substring(word, int(start) + 1, stop - int(start)) AS inner", "n",
         )
-    )
+    )
 
     def pairs_of(rows: pd.DataFrame) -> pd.DataFrame:
         import numpy as np

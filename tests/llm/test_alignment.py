@@ -19,7 +19,7 @@ A, B = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bp
 TEXTS = [
     None, "", " ", "  a b", "a  b", "a \n b\n\n \n c", "tail ", "x▁y b", "<|endoftext|> hi <s> </s>", "\n", "a" * 4000,
     "é漢 字\t\t x\x00 \x00 🙂", "Ordinary words, repeated words; ordinary ends.", "the cat " * 500, "x \x1c y　z",
-]
+]
 
 
 def plain_alignment(text: str | None) -> tuple[int, int, str, list[tuple[int, int]]]:

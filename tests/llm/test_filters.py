@@ -64,7 +64,7 @@ def test_proximity_in_any_order(spark):
 def test_token_files_read_back(spark, tmp_path):
     texts = [
         None, "", "two words", "two  spaces ", "tab\t and\n line", "a <|endoftext|> b <|endoftext", "two words", "x\n\n \n y über 漢字",
-    ]
+    ]
     docs = spark.createDataFrame([(9 - i, t) for i, t in enumerate(texts)], DOCS).repartition(3)
     rows = token_files.token_digests(docs, str(tmp_path / "t"), BPE).orderBy("doc_id").collect()
     library, start = Tokenizer.from_file(BPE), 0

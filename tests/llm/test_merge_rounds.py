@@ -24,7 +24,7 @@ def odd_texts() -> list[str | None]:
         "text <|endoftext|>x<|startoftext|> <|endoftext", "é É Σας ΣΑΣ İ 漢字仮名 🙂🙂 \x00\x1c\x85 end",
         "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=30_000)), "".join(rng.choices("eta", k=3_000)),
         "".join(map(chr, rng.choices(range(1, 0xD800), k=3_000))), "!?." * 400,
-    ]
+    ]
 
 
 def test_ids_and_text_are_those_of_the_library(spark):

@@ -14,7 +14,7 @@ MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 TEXTS = [
     None, "", " ", "  ", "\n", "one", " one  two\n\tthree ", "über é ñandú 漢字 🙂", "a▁b ▁", "x" * 300,
     "the cat sat on the mat. " * 40, "zero​width\x00nul\r\n", "▁", "tail ",
-]
+]
 
 
 @pytest.fixture(scope="module")
