@@ -7,7 +7,8 @@ the edges of a word are gathered again and folded into its likeliest segmentatio
 byte pieces, so that decoding gives back every text exactly.
 
 Segmentations of the frequent words go to every task in a table of bounded size.
-The rare ones come to their documents by a join.
+Each rare word is segmented once and sent to the documents that hold it. The texts
+travel compressed to meet them.
 """
 
 from __future__ import annotations
@@ -30,8 +31,14 @@ SPACE = "▁"
 WORDS = re.compile(r" ?[^\W\d_²]+| ?\d+| ?(?:[^\w\s▁]|[_²])+|\s|▁")
 # Words in the table that every task holds.
 FREQUENT_WORDS = 200_000
-# Words segmented by one task; each has some dozens of edges in memory.
-WORDS_PER_PARTITION = 20_000
+# Documents whose words are counted to find the frequent ones. The choice decides
+# which words travel with the tasks, never how a word is segmented.
+COUNTED_DOCUMENTS = 40_000
+# Characters of text whose rare words one task segments, and the most tasks for that;
+# each word has some dozens of edges to sort.
+CHARACTERS_PER_PARTITION, MOST_PARTITIONS = 6_000_000, 20_000
+# Occurrences of rare words that a task gathers before it hands them on.
+RARE_AT_ONCE = 100_000
 # Words that a task counts before it hands the counts on.
 COUNTED_AT_ONCE = 150_000
 # Characters of a word that are segmented together. Longer words are cut, so that
@@ -95,12 +102,14 @@ def distinct_words(docs: DataFrame) -> DataFrame:
 
 
 def segment_words(words: DataFrame, pieces: DataFrame, of_bytes: list[int]) -> DataFrame:
-    """Add ``ids``, the cheapest segmentation, to every distinct ``word``.
+    """Add ``ids``, the cheapest segmentation, to every row of ``words``, whose ``word`` is distinct.
 
+    If ``words`` is partitioned by ``word``, the edges are gathered where they are made.
     An edge is one long: its end in the word, start, cost and piece, from the
     highest bits down. So is the best way to each place: cost, start and piece.
     Both then sort and compare as numbers; equal costs fall to the earlier start.
     """
+    others = [c for c in words.columns if c != "word"]
     longest = pieces.agg(F.max(F.length("piece"))).first()[0] or 1
     # The vocabulary's size is fixed by its file.
     table = F.broadcast(
@@ -109,22 +118,23 @@ def segment_words(words: DataFrame, pieces: DataFrame, of_bytes: list[int]) -> D
         .selectExpr("piece", f"shiftleft(cast(round(p.cost * {COST_UNITS}) AS long), {ID_BITS}) + p.id AS priced")
     )
     marked = F.when(F.col("word") == SPACE, "").otherwise(F.regexp_replace("word", "^ ", SPACE))
-    # Dealt by word once: the edges stay where their word is, and are gathered there.
-    parts = max(shuffle_partitions(words.sparkSession), words.count() // WORDS_PER_PARTITION + 1)
-    starts = words.repartition(parts, "word").select("word", "n", marked.alias("marked")).selectExpr(
+    starts = words.select("*", marked.alias("marked")).selectExpr(
         "*", "explode_outer(if(marked = '', array(), sequence(1, length(marked)))) AS start"
     )
+    # One edge of a word carries its other columns.
+    carried = [f"if(start > 1 OR size > 1, NULL, {c}) AS {c}" for c in others]
     substrings = starts.selectExpr(
         "*", f"explode_outer(sequence(1, least({longest}, length(marked) - start + 1))) AS size"
-    ).selectExpr("word", "n", "start", "size", "substring(marked, start, size) AS piece")
+    ).selectExpr("word", "start", "size", "substring(marked, start, size) AS piece", *carried)
     # Single characters stay without a piece as well: they become bytes.
     edges = substrings.join(table, "piece", "left").where("priced IS NOT NULL OR size = 1 OR size IS NULL")
     in_bytes = f"shiftleft(cast({BYTE_COST * COST_UNITS} * octet_length(replace(piece, '{SPACE}', ' ')) AS long), {ID_BITS}) + {NO_PIECE}"
     place = f"shiftleft(cast(start + size - 1 AS long), {PLACE_BITS}) + start - 1"
     lattice = (
-        edges.selectExpr("word", "n", f"shiftleft({place}, {COST_BITS + ID_BITS}) + coalesce(priced, {in_bytes}) AS edge")
-        .groupBy("word")
-        .agg(F.max("n").alias("n"), F.sort_array(F.collect_list("edge")).alias("edges"))
+        edges.selectExpr("word", f"shiftleft({place}, {COST_BITS + ID_BITS}) + coalesce(priced, {in_bytes}) AS edge", *others)
+        # Sorting by a number first is faster than by the word.
+        .groupBy(F.xxhash64("word").alias("hash"), "word")
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"), *[F.first(c, ignorenulls=True).alias(c) for c in others])
     )
     # Edges come by their end, so each either reaches the next place or competes for the last one.
     end = f"shiftright(e, {PLACE_BITS + COST_BITS + ID_BITS})"
@@ -152,8 +162,22 @@ def segment_words(words: DataFrame, pieces: DataFrame, of_bytes: list[int]) -> D
         id -> if(id >= 0, array(id), transform(
             sequence(1, octet_length(substring(word, -id, 1))),
             k -> {literal}[cast(conv(hex(substring(encode(substring(word, -id, 1), 'UTF-8'), k, 1)), 16, 10) AS int)]))))"""
-    found = lattice.selectExpr("word", "n", f"{best} AS best").selectExpr("word", "n", f"{back} AS ids")
-    return found.selectExpr("word", "n", f"if(word = '{SPACE}' OR exists(ids, id -> id < 0), {spelled}, ids) AS ids")
+    found = lattice.selectExpr("word", *others, f"{best} AS best").selectExpr("word", *others, f"{back} AS ids")
+    return found.selectExpr("word", *others, f"if(word = '{SPACE}' OR exists(ids, id -> id < 0), {spelled}, ids) AS ids")
+
+
+def frequent_words(docs: DataFrame) -> DataFrame:
+    """At most ``FREQUENT_WORDS`` words, the most frequent ones of some documents."""
+    share = COUNTED_DOCUMENTS / max(docs.count(), 1)
+    some = docs.select("text") if share >= 1 else docs.select("text").sample(share, seed=0)
+    counted = written(distinct_words(some), "counted-words")
+    least, held = 1 << 62, 0
+    for row in counted.groupBy("n").count().orderBy(F.desc("n")).limit(FREQUENT_WORDS).collect():
+        held += row["count"]
+        if held > FREQUENT_WORDS:
+            break
+        least = row["n"]
+    return counted.where(F.col("n") >= least).select("word")
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
@@ -162,53 +186,77 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     A null or empty text has no ids. An input column named ``ids`` is replaced.
     """
     spark = docs.sparkSession
-    docs = with_row(docs)
+    columns = [c for c in docs.columns if c != "ids"]
+    docs = with_row(docs.select(columns))
     pieces, of_bytes = piece_table(spark, model_file)
-    words = written(distinct_words(docs), "distinct-words")
-    table = written(segment_words(words, pieces, of_bytes), "segmented-words")
-    least, held = 1 << 62, 0
-    for row in table.groupBy("n").count().orderBy(F.desc("n")).limit(FREQUENT_WORDS).collect():
-        held += row["count"]
-        if held > FREQUENT_WORDS:
-            break
-        least = row["n"]
-    frequent = table.where(F.col("n") >= least).select("word", "ids").collect()
+    parts = shuffle_partitions(spark)
+    frequent = segment_words(frequent_words(docs).repartition(parts, "word"), pieces, of_bytes).collect()
     known = spark.sparkContext.broadcast({w: array("i", ids).tobytes() for w, ids in frequent})
 
     def rare_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = known.value
+        held, found = known.value, []
         for frame in frames:
-            found = [(row, w) for row, text in frame.itertuples(index=False) for w in set(cut_words(text)).difference(held)]
-            if found:
-                yield pd.DataFrame(found, columns=[ROW, "word"])
+            for row, text in zip(frame[ROW], frame["text"], strict=True):
+                rare = dict.fromkeys([w for w in cut_words(text) if w not in held])
+                found += [(w, row, place) for place, w in enumerate(rare)]
+                if len(found) > RARE_AT_ONCE:
+                    yield pd.DataFrame(found, columns=["word", ROW, "place"])
+                    found = []
+        if found:
+            yield pd.DataFrame(found, columns=["word", ROW, "place"])
+
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(parts, min(characters // CHARACTERS_PER_PARTITION, MOST_PARTITIONS))
+    rare = docs.select(ROW, "text").mapInPandas(rare_words, f"word string, {ROW} long, place int").repartition(parts, "word")
+    rare = segment_words(rare.groupBy("word").agg(F.collect_list(F.struct(ROW, "place")).alias("holders")), pieces, of_bytes)
+    # As many entries as the document has rare words, in the order of the text.
+    rare = (
+        rare.select("ids", F.explode("holders").alias("holder"))
+        .groupBy(F.col(f"holder.{ROW}").alias(ROW))
+        .agg(F.sort_array(F.collect_list(F.struct("holder.place", "ids"))).alias("__rare"))
+    )
+
+    def pack(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        from zstandard import ZstdCompressor
+
+        compress = ZstdCompressor().compress
+        for texts in parts:
+            yield pd.Series([None if t is None else compress(t.encode()) for t in texts], dtype=object)
+
+    def unpack(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        from zstandard import ZstdDecompressor
 
-    rare = docs.select(ROW, "text").mapInPandas(rare_words, f"{ROW} long, word string")
-    rare = rare.join(table.where(F.col("n") < least).select("word", "ids"), "word")
-    # As many entries as the document has rare words.
-    rare = rare.groupBy(ROW).agg(F.collect_list("word").alias("__words"), F.collect_list("ids").alias("__ids"))
+        decompress = ZstdDecompressor().decompress
+        for texts in parts:
+            yield pd.Series([None if t is None else decompress(t).decode() for t in texts], dtype=object)
 
     def assemble(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         import numpy as np
+        from zstandard import ZstdDecompressor
 
-        held = known.value
-        for texts, words, ids in parts:
+        held, decompress = known.value, ZstdDecompressor().decompress
+        for texts, sizes, ids in parts:
             out = []
-            for text, own_words, own_ids in zip(texts, words, ids, strict=True):
-                own = {}
-                if own_words is not None:
-                    own = {w: i.astype("<i4").tobytes() for w, i in zip(own_words, own_ids, strict=True)}
-                found = [held.get(w) or own[w] for w in cut_words(text)]
+            for text, own_sizes, own_ids in zip(texts, sizes, ids, strict=True):
+                words = cut_words(text and decompress(text).decode())
+                found = list(map(held.get, words))
+                if own_sizes is not None:
+                    raw, ends = own_ids.astype("<i4").tobytes(), (4 * np.cumsum(own_sizes)).tolist()
+                    own = dict.fromkeys([w for w, x in zip(words, found, strict=True) if x is None])
+                    own = {w: raw[a:b] for w, a, b in zip(own, [0, *ends], ends, strict=False)}
+                    found = [own[w] if x is None else x for w, x in zip(words, found, strict=True)]
                 out.append(np.frombuffer(b"".join(found), "<i4"))
             yield pd.Series(out, dtype=object)
 
-    assemble.__annotations__ = {
-        "parts": Iterator[tuple[pd.Series, pd.Series, pd.Series]],
-        "return": Iterator[pd.Series],
-    }
-    joined = docs.join(rare, ROW, "left")
-    return joined.withColumn("ids", F.pandas_udf(assemble, "array<int>")("text", "__words", "__ids")).drop(
-        ROW, "__words", "__ids"
+    one, three = Iterator[pd.Series], Iterator[tuple[pd.Series, pd.Series, pd.Series]]
+    pack.__annotations__ = unpack.__annotations__ = {"parts": one, "return": one}
+    assemble.__annotations__ = {"parts": three, "return": one}
+    packed = docs.withColumn("text", F.pandas_udf(pack, "binary")("text"))
+    joined = packed.join(rare, ROW, "left").withColumn(
+        "ids",
+        F.pandas_udf(assemble, "array<int>")("text", F.expr("transform(__rare, r -> size(r.ids))"), F.flatten("__rare.ids")),
     )
+    return joined.withColumn("text", F.pandas_udf(unpack, "string")("text")).select(*columns, "ids")
 
 
 def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
