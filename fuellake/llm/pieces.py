@@ -18,6 +18,7 @@ from array import array
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -230,31 +231,32 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         for texts in parts:
             yield pd.Series([None if t is None else decompress(t).decode() for t in texts], dtype=object)
 
-    def assemble(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def assemble(parts: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         import numpy as np
         from zstandard import ZstdDecompressor
 
         held, decompress = known.value, ZstdDecompressor().decompress
         for texts, sizes, ids in parts:
-            out = []
-            for text, own_sizes, own_ids in zip(texts, sizes, ids, strict=True):
-                words = cut_words(text and decompress(text).decode())
+            out, ends = [], [0]
+            for i, text in enumerate(texts):
+                words = cut_words(decompress(text.as_py()).decode()) if text.is_valid else []
                 found = list(map(held.get, words))
-                if own_sizes is not None:
-                    raw, ends = own_ids.astype("<i4").tobytes(), (4 * np.cumsum(own_sizes)).tolist()
+                if sizes[i].is_valid:
+                    raw, stops = ids[i].values.to_numpy().tobytes(), (4 * np.cumsum(sizes[i].values.to_numpy())).tolist()
                     own = dict.fromkeys([w for w, x in zip(words, found, strict=True) if x is None])
-                    own = {w: raw[a:b] for w, a, b in zip(own, [0, *ends], ends, strict=False)}
+                    own = {w: raw[a:b] for w, a, b in zip(own, [0, *stops], stops, strict=False)}
                     found = [own[w] if x is None else x for w, x in zip(words, found, strict=True)]
-                out.append(np.frombuffer(b"".join(found), "<i4"))
-            yield pd.Series(out, dtype=object)
+                out.append(b"".join(found))
+                ends.append(ends[-1] + len(out[-1]) // 4)
+            yield pa.ListArray.from_arrays(pa.array(ends, "int32"), pa.array(np.frombuffer(b"".join(out), "<i4")))
 
-    one, three = Iterator[pd.Series], Iterator[tuple[pd.Series, pd.Series, pd.Series]]
+    one = Iterator[pd.Series]
     pack.__annotations__ = unpack.__annotations__ = {"parts": one, "return": one}
-    assemble.__annotations__ = {"parts": three, "return": one}
+    assemble.__annotations__ = {"parts": Iterator[tuple[pa.Array, pa.Array, pa.Array]], "return": Iterator[pa.Array]}
     packed = docs.withColumn("text", F.pandas_udf(pack, "binary")("text"))
     joined = packed.join(rare, ROW, "left").withColumn(
         "ids",
-        F.pandas_udf(assemble, "array<int>")("text", F.expr("transform(__rare, r -> size(r.ids))"), F.flatten("__rare.ids")),
+        F.arrow_udf(assemble, "array<int>")("text", F.expr("transform(__rare, r -> size(r.ids))"), F.flatten("__rare.ids")),
     )
     return joined.withColumn("text", F.pandas_udf(unpack, "string")("text")).select(*columns, "ids")
 
@@ -269,12 +271,15 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
         for i in range(model.get_piece_size())
     ]
 
-    def decode(lists: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for series in lists:
-            yield pd.Series(
-                [None if x is None else b"".join(map(pieces.__getitem__, x.tolist())).decode("utf-8", "replace") for x in series],
-                dtype=object,
+    def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in lists:
+            yield pa.array(
+                [
+                    b"".join(map(pieces.__getitem__, x.values.to_numpy().tolist())).decode("utf-8", "replace") if x.is_valid else None
+                    for x in ids
+                ],
+                "string",
             )
 
-    decode.__annotations__ = {"lists": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return encoded.withColumn("decoded", F.pandas_udf(decode, "string")("ids"))
+    decode.__annotations__ = {"lists": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
