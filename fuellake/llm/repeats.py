@@ -32,6 +32,8 @@ PIECE = 1 << 19
 BUCKETS_PER_PARTITION = 4
 # Stretches of one gram that are compared in one place; those of a more common gram are dealt by their text.
 STRETCHES_TOGETHER = 100_000
+# Single stretches that a task names before it hands them on.
+STRETCHES_AT_ONCE = 500_000
 
 PACKED = {"gram": "<u8", "name": "<u8", "doc": "<i8", "row": "<i8", "start": "<i4", "n": "<i2"}
 # Sent as differences from row to row, which are small and pack well.
@@ -239,12 +241,14 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     def name_stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import numpy as np
 
-        hashes = RangeHashes(PIECE)
+        def packed(every):
+            found = dict(zip(PACKED, map(np.concatenate, zip(*every, strict=True)), strict=True))
+            return packed_by_bucket(marked(found), buckets)
+
+        hashes, every, size = RangeHashes(PIECE), [], 0
         for frame in frames:
-            every = []
-            for row, doc, text, wanted in frame.itertuples(index=False):
+            for row, doc, text, grams, starts, counts, common in frame.itertuples(index=False):
                 raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), "uint8")
-                grams, starts, counts = (np.array([w[k] for w in wanted]) for k in ("gram", "start", "n"))
                 at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                 names = np.zeros(len(at), "uint64")
                 for first in range(0, len(raw) - length + 1, PIECE - length + 1):
@@ -253,12 +257,15 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
                         sums = hashes.prefixes(raw[first : first + PIECE], 1)
                         names[here] = hashes.ranges(sums, at[here] - first, at[here] - first + length)
                 same = np.ones(len(at), "int64")
-                common = np.repeat(np.array([w["common"] for w in wanted]), counts)
+                common = np.repeat(common.astype(bool), counts)
                 grams = np.where(common, names, np.repeat(grams, counts).view("uint64"))
                 every.append((grams, names, same * doc, same * row, at, same))
-            if every:
-                found = dict(zip(PACKED, map(np.concatenate, zip(*every, strict=True)), strict=True))
-                yield packed_by_bucket(marked(found), buckets)
+                size += len(at)
+                if size > STRETCHES_AT_ONCE:
+                    yield packed(every)
+                    every, size = [], 0
+        if every:
+            yield packed(every)
 
     def compare_stretches(frame: pd.DataFrame) -> pd.DataFrame:
         import numpy as np
@@ -277,7 +284,9 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
         return selected(found, firsts, True)
 
     unclear = found.where("NOT repeated").groupBy(ROW).agg(F.collect_list(F.struct("gram", "start", "n", "common")).alias("wanted"))
-    parted = texts.join(unclear, ROW).select(ROW, doc, "text", "wanted").mapInPandas(name_stretches, PACKED_SCHEMA)
+    # Lists of numbers, as a list of structs takes many times their memory in Python.
+    wanted = [F.col(f"wanted.{name}").alias(name) for name in ("gram", "start", "n", "common")]
+    parted = texts.join(unclear, ROW).select(ROW, doc, "text", *wanted).mapInPandas(name_stretches, PACKED_SCHEMA)
     partly = parted.groupBy("bucket").applyInPandas(compare_stretches, FOUND_SCHEMA)
     spans = found.where("repeated").unionByName(partly).select(ROW, "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
     return spans.groupBy(ROW).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
