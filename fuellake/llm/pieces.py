@@ -217,48 +217,43 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("holder.place", "ids"))).alias("__rare"))
     )
 
-    def pack(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # Plain functions of arrays, as Spark runs those of one step in the same Python worker.
+    def pack(texts: pa.Array) -> pa.Array:
         from zstandard import ZstdCompressor
 
         compress = ZstdCompressor().compress
-        for texts in parts:
-            yield pd.Series([None if t is None else compress(t.encode()) for t in texts], dtype=object)
+        return pa.array([compress(t.as_buffer()) if t.is_valid else None for t in texts], "binary")
 
-    def unpack(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def unpack(texts: pa.Array) -> pa.Array:
         from zstandard import ZstdDecompressor
 
         decompress = ZstdDecompressor().decompress
-        for texts in parts:
-            yield pd.Series([None if t is None else decompress(t).decode() for t in texts], dtype=object)
+        return pa.array([decompress(t.as_buffer()).decode() if t.is_valid else None for t in texts], "string")
 
-    def assemble(parts: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def assemble(texts: pa.Array, sizes: pa.Array, ids: pa.Array) -> pa.Array:
         import numpy as np
         from zstandard import ZstdDecompressor
 
         held, decompress = known.value, ZstdDecompressor().decompress
-        for texts, sizes, ids in parts:
-            out, ends = [], [0]
-            for i, text in enumerate(texts):
-                words = cut_words(decompress(text.as_py()).decode()) if text.is_valid else []
-                found = list(map(held.get, words))
-                if sizes[i].is_valid:
-                    raw, stops = ids[i].values.to_numpy().tobytes(), (4 * np.cumsum(sizes[i].values.to_numpy())).tolist()
-                    own = dict.fromkeys([w for w, x in zip(words, found, strict=True) if x is None])
-                    own = {w: raw[a:b] for w, a, b in zip(own, [0, *stops], stops, strict=False)}
-                    found = [own[w] if x is None else x for w, x in zip(words, found, strict=True)]
-                out.append(b"".join(found))
-                ends.append(ends[-1] + len(out[-1]) // 4)
-            yield pa.ListArray.from_arrays(pa.array(ends, "int32"), pa.array(np.frombuffer(b"".join(out), "<i4")))
-
-    one = Iterator[pd.Series]
-    pack.__annotations__ = unpack.__annotations__ = {"parts": one, "return": one}
-    assemble.__annotations__ = {"parts": Iterator[tuple[pa.Array, pa.Array, pa.Array]], "return": Iterator[pa.Array]}
-    packed = docs.withColumn("text", F.pandas_udf(pack, "binary")("text"))
-    joined = packed.join(rare, ROW, "left").withColumn(
-        "ids",
-        F.arrow_udf(assemble, "array<int>")("text", F.expr("transform(__rare, r -> size(r.ids))"), F.flatten("__rare.ids")),
+        out, ends = [], [0]
+        for text, own_sizes, own_ids in zip(texts, sizes, ids, strict=True):
+            words = cut_words(decompress(text.as_buffer()).decode()) if text.is_valid else []
+            found = list(map(held.get, words))
+            if own_sizes.is_valid:
+                raw, stops = own_ids.values.to_numpy().tobytes(), (4 * np.cumsum(own_sizes.values.to_numpy())).tolist()
+                own = dict.fromkeys([w for w, x in zip(words, found, strict=True) if x is None])
+                own = {w: raw[a:b] for w, a, b in zip(own, [0, *stops], stops, strict=False)}
+                found = [own[w] if x is None else x for w, x in zip(words, found, strict=True)]
+            out.append(b"".join(found))
+            ends.append(ends[-1] + len(out[-1]) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, "int32"), pa.array(np.frombuffer(b"".join(out), "<i4")))
+
+    joined = docs.withColumn("text", F.arrow_udf(pack, "binary")("text")).join(rare, ROW, "left")
+    sizes, own = F.expr("transform(__rare, r -> size(r.ids))"), F.flatten("__rare.ids")
+    return joined.select(
+        *[F.arrow_udf(unpack, "string")("text").alias("text") if c == "text" else c for c in columns],
+        F.arrow_udf(assemble, "array<int>")("text", sizes, own).alias("ids"),
     )
-    return joined.withColumn("text", F.pandas_udf(unpack, "string")("text")).select(*columns, "ids")
 
 
 def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -271,15 +266,8 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
         for i in range(model.get_piece_size())
     ]
 
-    def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in lists:
-            yield pa.array(
-                [
-                    b"".join(map(pieces.__getitem__, x.values.to_numpy().tolist())).decode("utf-8", "replace") if x.is_valid else None
-                    for x in ids
-                ],
-                "string",
-            )
-
-    decode.__annotations__ = {"lists": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    def decode(lists: pa.Array) -> pa.Array:
+        spelled = (map(pieces.__getitem__, x.values.to_numpy().tolist()) if x.is_valid else None for x in lists)
+        return pa.array([None if x is None else b"".join(x).decode("utf-8", "replace") for x in spelled], "string")
+
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
