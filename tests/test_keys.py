@@ -72,6 +72,29 @@ def test_rows_of_a_hot_key_stay_spread_and_keep_their_flags(spark, monkeypatch,
     assert max(tasks.count(t) for t in set(tasks)) < len(tasks) / 3
 
 
+def test_flags_need_one_shuffle_of_the_rows(spark, monkeypatch, tmp_path):
+    rows = [(f"k{i % 40}" if i % 2 else None, f"f{i % 5}", Decimal(i % 7), "n") for i in range(600)]
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(f"{tmp_path}/rows")
+    df = with_row_identity(spark.read.parquet(f"{tmp_path}/rows"))
+    order = [F.col("source_file"), *nulls_last(F.col("price")), F.col("note")]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        out = flag_repeated_and_survivor(df, ["k"], order, ties_are_copies=True)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "SortMergeJoin" not in plan and plan.count("_place") > 0
+    plain = sorted(out.collect(), key=str)
+    assert sum(r["is_survivor"] for r in plain) == len({r["k"] for r in plain}) == 21
+    monkeypatch.setattr(keys, "HOT_ROWS", 1)  # now most keys count as hot
+    hot = flag_repeated_and_survivor(df, ["k"], order, ties_are_copies=True)
+    assert sorted(hot.collect(), key=str) == plain
+
+
 def test_key_hash_tells_nulls_and_borders_apart(spark):
     parts = [("a", None, "b"), ("a", "b", None), ("ab", "", None), ("a", "b", ""), ("é1:", "", "")]
     found = spark.createDataFrame(parts, "x string, y string, z string").select(key_hash("x", "y", "z").alias("h"))
