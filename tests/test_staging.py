@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from fuellake import queries as q
+from fuellake.operators.prices import price_locality_year
 from fuellake.plans.store import TableStore
 
 
@@ -39,3 +42,23 @@ def test_a_table_that_was_not_written_to_its_end_is_not_reused(spark, tmp_path):
     (tmp_path / "t" / "stopped" / "_SUCCESS").unlink()
     assert store.publish_once("t", spark.range(5)).count() == 5
     assert store.publish_once("t", spark.range(9)).count() == 5
+
+
+def test_annual_prices_take_the_weekly_figures_once(spark, tiny, tmp_path):
+    m = q.staged_model(spark, tiny)
+    m.price_weekly.write.parquet(f"{tmp_path}/weekly")
+    weekly = spark.read.parquet(f"{tmp_path}/weekly")
+    annual = price_locality_year(weekly, m.price_eligible)
+    # One scan of the weekly figures, one of the observations.
+    assert annual._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 2
+
+    def lower_median(values):
+        return sorted(values)[(len(values) + 1) // 2 - 1]
+
+    weeks, peers = defaultdict(list), defaultdict(list)
+    for r in weekly.collect():
+        weeks[r["locality_code"], r["state"], r["product"], r["year"]].append(r["median"])
+    for key, medians in weeks.items():
+        peers[key[1:]].append(lower_median(medians))
+    found = {tuple(r[:4]): (r["median"], r["benchmark"]) for r in annual.collect()}
+    assert found == {k: (lower_median(v), lower_median(peers[k[1:]])) for k, v in weeks.items()}
