@@ -491,7 +491,7 @@ def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
     raw, tables = RawTables.from_folder(spark, folder), store(spark, folder)
     counts = []
     for name in SOURCE_TABLES:
-        compared = deliveries.compared_rows(raw.table(name))
+        compared = tables.publish(f"compared_{name}", deliveries.compared_rows(raw.table(name)))
         tables.publish(f"changed_{name}", deliveries.changed_rows(compared), ["change"])
         counts.append(deliveries.delivery_changes(compared, name))
     return reduce(DataFrame.unionByName, counts)

@@ -64,5 +64,8 @@ def test_equal_deliveries_change_nothing(spark, tmp_path):
         rows = [(b, t, "f", v) for b, t in (("b1", EARLY), ("b2", LATE)) for v in "AAB"]
         frame = spark.createDataFrame(rows, "batch_id string, loaded_at timestamp, source_file string, v string")
         frame.write.parquet(f"{tmp_path}/{name}.parquet")
-    found = q.delivery_changes(spark, str(tmp_path)).collect()
+    changes = q.delivery_changes(spark, str(tmp_path))
+    # The deliveries are compared once: the counts come from the written comparison.
+    assert all("/compared_" in f for f in changes.inputFiles())
+    found = changes.collect()
     assert sorted(tuple(r) for r in found) == [(n, "f", 3, 3, 3, 0, 0) for n in sorted(SOURCE_TABLES)]
