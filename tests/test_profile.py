@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from fuellake.operators.profile import column_profile, least_hash_sample, sampled_column_profile, top_categories
+from datetime import date, datetime
+from decimal import Decimal
+
+from fuellake.operators.profile import (
+    column_profile,
+    least_hash_sample,
+    sampled_column_profile,
+    top_categories,
+    value_counts,
+)
 
 
 def test_profile_and_top_values_of_the_worked_column(spark):
@@ -41,3 +50,28 @@ def test_profile_names_its_mode(spark):
     assert {k: (r["profile_mode"], r["rows"], r["distinct_values"]) for k, r in found.items()} == {
         "big": ("sample", 10, 10), "small": ("full", 5, 5), "none": ("full", 0, 0),
     }
+
+
+def test_bounds_of_every_type_come_from_the_value_counts(spark, tmp_path):
+    rows = [
+        ("b", 9, Decimal("10.50"), date(2024, 2, 1), datetime(2024, 1, 1, 10, 0, 0, 5), 2.5, True, [1]),
+        ("a", 10, Decimal("9.75"), date(999, 12, 31), datetime(2023, 1, 1), -1e10, False, None),
+        (" ", None, None, None, None, None, None, [0]),
+    ]
+    schema = "s string, n int, d decimal(9,2), day date, at timestamp, x double, flag boolean, list array<int>"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/t")
+    tables = {"t": spark.read.parquet(f"{tmp_path}/t")}
+    counts = spark.createDataFrame(value_counts(tables, "UTC").collect(), value_counts(tables, "UTC").schema)
+    found = column_profile(spark, tables, counts)
+    assert {r["column_name"]: (r["nulls"], r["distinct_values"], r["min_value"], r["max_value"]) for r in found.collect()} == {
+        "s": (1, 2, "a", "b"),
+        "n": (1, 2, "9", "10"),
+        "d": (1, 2, "9.75", "10.50"),
+        "day": (1, 2, "0999-12-31", "2024-02-01"),
+        "at": (1, 2, "2023-01-01 00:00:00", "2024-01-01 10:00:00"),
+        "x": (1, 2, "-1.0E10", "2.5"),
+        "flag": (1, 2, "false", "true"),
+        "list": (1, 2, None, None),
+    }
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<>" in plan and plan.count("ReadSchema") == plan.count("ReadSchema: struct<>")
