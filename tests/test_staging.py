@@ -62,3 +62,9 @@ def test_annual_prices_take_the_weekly_figures_once(spark, tiny, tmp_path):
         peers[key[1:]].append(lower_median(medians))
     found = {tuple(r[:4]): (r["median"], r["benchmark"]) for r in annual.collect()}
     assert found == {k: (lower_median(v), lower_median(peers[k[1:]])) for k, v in weeks.items()}
+
+
+def test_hot_keys_are_searched_before_dates_are_parsed(spark, tiny):
+    plan = q.model(spark, tiny).silver_prices._jdf.queryExecution().executedPlan().toString()
+    searches = [line for line in plan.splitlines() if "+- Filter" in line and "pmod(xxhash64" in line]
+    assert searches and all(line.index("pmod(xxhash64") < line.index("RLIKE") for line in searches)
