@@ -95,6 +95,19 @@ def test_flags_need_one_shuffle_of_the_rows(spark, monkeypatch, tmp_path):
     assert sorted(hot.collect(), key=str) == plain
 
 
+def test_large_tables_go_to_more_tasks_and_keep_their_flags(spark, monkeypatch):
+    rows = [(f"k{i % 700}" if i % 9 else None, f"f{i % 5}", Decimal(i % 7), f"n{i}") for i in range(2000)]
+    df = with_row_identity(spark.createDataFrame(rows, SCHEMA))
+    order = [F.col("source_file"), *nulls_last(F.col("price"))]
+    plain = flag_repeated_and_survivor(df, ["k"], order).collect()
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 50)
+    out = flag_repeated_and_survivor(df, ["k"], order, n_rows=len(rows))
+    found = out.withColumn("task", F.spark_partition_id()).collect()
+    assert len({r["task"] for r in found}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(tuple(r)[:-1] for r in found if r["k"]) == sorted(tuple(r) for r in plain if r["k"])
+    assert len(found) == len(plain) and sum(r["is_survivor"] for r in found) == len({r["k"] for r in found})
+
+
 def test_key_hash_tells_nulls_and_borders_apart(spark):
     parts = [("a", None, "b"), ("a", "b", None), ("ab", "", None), ("a", "b", ""), ("é1:", "", "")]
     found = spark.createDataFrame(parts, "x string, y string, z string").select(key_hash("x", "y", "z").alias("h"))
