@@ -7,6 +7,10 @@ from datetime import date
 from decimal import Decimal
 from statistics import fmean, pstdev
 
+import pytest
+from pyspark.sql import functions as F
+
+from fuellake.operators import keys
 from fuellake.operators.prices import WEEK, price_weekly
 
 SCHEMA = (
@@ -36,3 +40,17 @@ def test_weekly_figures_match_brute_force_with_one_shuffle(spark):
         assert (r["p10"], r["median"], r["p90"], r["min"], r["max"]) == (low, middle, high, values[0], values[-1])
         assert (r["spread_p90_p10"], r["value_range"]) == (high - low, values[-1] - values[0])
         assert abs(r["mean"] - fmean(values)) < 1e-9 and abs(r["std_pop"] - pstdev(map(float, values))) < 1e-9
+
+
+@pytest.mark.parametrize("statistics", [price_weekly])
+def test_many_observations_go_to_more_tasks(spark, monkeypatch, statistics):
+    rows = [
+        (f"c{i % 97}", "SP", "DIESEL", 2024, date(2024, 1, 1), 1, f"s{i}", Decimal(i * 37 % 13 + 1) / 8)
+        for i in range(2000)
+    ]
+    eligible = spark.createDataFrame(rows, SCHEMA)
+    plain = sorted(statistics(eligible).collect())
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 50)
+    found = statistics(eligible, n_rows=len(rows)).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r["task"] for r in found}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(tuple(r)[:-1] for r in found) == [tuple(r) for r in plain]
