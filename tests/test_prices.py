@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fuellake.operators import keys
-from fuellake.operators.prices import WEEK, price_weekly
+from fuellake.operators.prices import WEEK, price_outliers, price_weekly
 
 SCHEMA = (
     "locality_code string, state string, product string, year int, week_start date, week int,"
@@ -54,3 +54,12 @@ def test_many_observations_go_to_more_tasks(spark, monkeypatch, statistics):
     found = statistics(eligible, n_rows=len(rows)).withColumn("task", F.spark_partition_id()).collect()
     assert len({r["task"] for r in found}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sorted(tuple(r)[:-1] for r in found) == [tuple(r) for r in plain]
+
+
+def test_observations_meet_their_fences_unsorted(spark):
+    rows = [("c1", "SP", "DIESEL", 2024, date(2024, 1, 1), 1, f"s{i}", Decimal(i % 4 + 1)) for i in range(40)]
+    rows.append(("c1", "SP", "DIESEL", 2024, date(2024, 1, 1), 1, "far", Decimal(90)))
+    eligible = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'L' AS label", "week_start AS observed_on")
+    found = price_outliers(eligible)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r["tax_id"] for r in found.where("is_outlier").collect()] == ["far"] and found.count() == len(rows)
