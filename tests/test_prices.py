@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fuellake.operators import keys
-from fuellake.operators.prices import WEEK, price_outliers, price_weekly
+from fuellake.operators.prices import WEEK, price_outliers, price_weekly, price_weekly_approx
 
 SCHEMA = (
     "locality_code string, state string, product string, year int, week_start date, week int,"
@@ -42,7 +42,7 @@ def test_weekly_figures_match_brute_force_with_one_shuffle(spark):
         assert abs(r["mean"] - fmean(values)) < 1e-9 and abs(r["std_pop"] - pstdev(map(float, values))) < 1e-9
 
 
-@pytest.mark.parametrize("statistics", [price_weekly])
+@pytest.mark.parametrize("statistics", [price_weekly, price_weekly_approx])
 def test_many_observations_go_to_more_tasks(spark, monkeypatch, statistics):
     rows = [
         (f"c{i % 97}", "SP", "DIESEL", 2024, date(2024, 1, 1), 1, f"s{i}", Decimal(i * 37 % 13 + 1) / 8)
