@@ -42,6 +42,21 @@ def test_nearest_locality_of_the_state(spark):
     assert got == {("SP", "CAMPINA", 5, "1", "CAMPINO", 1), ("XX", "ANY", 1, None, None, None)}
 
 
+def test_pairs_of_names_are_compared_without_sorting_them(spark):
+    audit = spark.createDataFrame(
+        [("SP", f"PLACE {i:03}X", i, False) for i in range(30)],
+        "state string, clean_name string, observations long, matched boolean",
+    )
+    places = spark.createDataFrame(
+        [("SP", str(100 + i), f"PLACE {i:03}") for i in range(40)], "state string, code string, name_clean string"
+    )
+    found = gaps.locality_match_candidates(audit, places)
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {
+        ("SP", f"PLACE {i:03}X", i, str(100 + i), f"PLACE {i:03}", 1) for i in range(30)
+    }
+
+
 def test_stations_of_survey_and_registry(spark):
     day = [dt.date(2024, 1, d) for d in range(1, 5)]
     prices = spark.createDataFrame(
