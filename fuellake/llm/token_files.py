@@ -35,8 +35,8 @@ WRITER_OPTIONS = {
 
 SCHEMA = "doc_id {id_type}, part int, local_start long, n_tokens long, ids array<int>"
 
-# Distinct words whose ids a Python worker remembers (about 100 bytes each) before it starts afresh.
-REMEMBERED_WORDS = 2_000_000
+# Distinct words whose ids a Python worker remembers (about 160 bytes each) before it starts afresh.
+REMEMBERED_WORDS = 1_250_000
 
 
 # A space that isn't followed by a word. Elsewhere a space always starts a new word.
@@ -101,7 +101,7 @@ class WordwiseEncoder:
         known = self.known
         new = set(words).difference(known)
         if new:
-            if len(known) > REMEMBERED_WORDS:
+            if len(known) + len(new) > REMEMBERED_WORDS:
                 known.clear()
                 new = set(words)
             self.learn(list(new))

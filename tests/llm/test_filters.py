@@ -29,6 +29,14 @@ def test_lexicon_sees_through_disguise_and_spares_exceptions():
     assert weigh(None) == weigh(" \n") == (0.0, 0)
 
 
+def test_encoder_forgets_words_before_it_holds_too_many(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 6)
+    encoder = token_files.WordwiseEncoder(BPE)
+    for text in ("one two three four", "five six seven eight", "one two nine"):
+        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == encoder.tokenizer.encode(text).ids
+        assert len(encoder.known) <= 6
+
+
 def test_every_phrase_is_found_as_by_brute_force(spark):
     rng = random.Random(8)
     words = [f"w{i}" for i in range(30)]
