@@ -23,6 +23,8 @@ from fuellake.llm.common import written
 LABELLED_DOCUMENTS = 20_000
 # Different surroundings in which an entry must be seen in toxic documents.
 LEAST_CONTEXTS = 8
+# Entries with their neighbours that a Python worker gathers before it hands them on (about 200 bytes each).
+CONTEXTS_AT_ONCE = 100_000
 # Lengths of the word beginnings that may become entries.
 BEGINNINGS = (4, 5, 6)
 
@@ -118,22 +120,23 @@ def context_counts(docs: DataFrame, wanted: set[str] | None, phrases: bool = Fal
     def contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from zlib import crc32
 
-        matcher = Matcher(Lexicon())
-        for texts in (f["text"].iloc[at : at + 1000] for f in frames for at in range(0, len(f), 1000)):
-            found = set()
-            for text in texts:
-                words = matcher.words(text)
-                for before, word, after in zip(["", *words], words, [*words[1:], ""], strict=False):
-                    entries = [f" {word} ", *[f" {word[:n]}" for n in BEGINNINGS if len(word) > n]]
-                    if wanted is not None:
-                        entries = [e for e in entries if e in wanted]
-                    if entries and phrases:
-                        entries = [f" {before} {word} " if before else "", f" {word} {after} " if after else ""]
-                    if entries:
-                        context = crc32(f"{before} {after}".encode("utf-8", "replace"))
-                        found.update((e, context) for e in entries if e)
-            if found:
-                yield pd.DataFrame(list(found), columns=["entry", "context"])
+        matcher, found = Matcher(Lexicon()), set()
+        for text in (t for frame in frames for t in frame["text"]):
+            words = matcher.words(text)
+            for before, word, after in zip(["", *words], words, [*words[1:], ""], strict=False):
+                entries = [f" {word} ", *[f" {word[:n]}" for n in BEGINNINGS if len(word) > n]]
+                if wanted is not None:
+                    entries = [e for e in entries if e in wanted]
+                if entries and phrases:
+                    entries = [f" {before} {word} " if before else "", f" {word} {after} " if after else ""]
+                if entries:
+                    context = crc32(f"{before} {after}".encode("utf-8", "replace"))
+                    found.update((e, context) for e in entries if e)
+                if len(found) >= CONTEXTS_AT_ONCE:
+                    yield pd.DataFrame(list(found), columns=["entry", "context"])
+                    found = set()
+        if found:
+            yield pd.DataFrame(list(found), columns=["entry", "context"])
 
     rows = docs.select("text").mapInPandas(contexts, "entry string, context long").distinct()
     return rows.groupBy("entry").agg(F.count("*").alias("n"))

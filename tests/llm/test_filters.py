@@ -29,6 +29,13 @@ def test_lexicon_sees_through_disguise_and_spares_exceptions():
     assert weigh(None) == weigh(" \n") == (0.0, 0)
 
 
+def test_contexts_are_handed_on_in_small_parts_and_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CONTEXTS_AT_ONCE", 4)
+    rows = [(1, "red tea pot"), (2, "red tea pot"), (3, "green tea pot red"), (4, None)]
+    found = toxicity.context_counts(spark.createDataFrame(rows, DOCS).coalesce(1), {" tea ", " red "}).collect()
+    assert {r["entry"]: r["n"] for r in found} == {" tea ": 2, " red ": 2}
+
+
 def test_encoder_forgets_words_before_it_holds_too_many(monkeypatch):
     monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 6)
     encoder = token_files.WordwiseEncoder(BPE)
